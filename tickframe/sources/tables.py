@@ -18,15 +18,26 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
+def _is_directory(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.getFileStatus(hadoop_path).isDirectory()
+
+
 def stream_table(spark: SparkSession, base_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a table folder as a file stream, one micro-batch per new file.
+    """Read a table as a file stream; each new Parquet file becomes part of a micro-batch.
 
     The schema is taken from the table as it is now, since a file stream needs
-    it up front. This stands in for the topic when no broker is reachable.
+    it up front. A table stored as a single file is streamed from its folder
+    with a file-name filter. This stands in for the topic when no broker is
+    reachable: the ``messages`` table has the columns of a Kafka source.
     """
     path = table_path(base_dir, name)
     schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
+    if _is_directory(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base_dir)
