@@ -47,3 +47,34 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     if directory:
         return directory
     return spark.conf.get("spark.checkpoint.dir", None)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers, once per Spark application.
+
+    Jobs with Pandas UDFs run this package's functions on executors. When
+    the package is not installed there, a zip of it is added with
+    ``SparkContext.addPyFile``, which distributes it to every executor.
+    """
+    import os
+    import tempfile
+    import zipfile
+
+    import tickframe
+
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    root = os.path.dirname(os.path.abspath(tickframe.__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="tickframe-pkg-"), "tickframe.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(root):
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(root)))
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(app)
