@@ -22,6 +22,7 @@ from tickframe.operators import metrics as met
 from tickframe.operators import quotes as qt
 from tickframe.operators import reports, routing, samples, windows
 from tickframe.schema import QUOTE_FIELDS
+from tickframe.session import work_folder
 from tickframe.sources.tables import read_table
 
 # Symbols of the default training run.
@@ -225,8 +226,12 @@ def cv_folds(spark: SparkSession, base: str) -> DataFrame:
     return samples.cv_folds(_quotes(spark, base))
 
 
-def training_samples(spark: SparkSession, base: str) -> DataFrame:
-    return samples.training_samples(_quotes(spark, base))
+def training_samples(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Scaled 20-step samples with their split; the scaler table (min and max) is stored under ``out``."""
+    out = out or work_folder(spark, "samples")
+    prepared, wide = samples.prepared_samples(_quotes(spark, base))
+    samples.scaler_table(wide).write.mode("overwrite").parquet(f"{out}/scalers")
+    return prepared.select("symbol", "idx", "event_time", "x", "y", "split")
 
 
 def training_samples_train_fit(spark: SparkSession, base: str) -> DataFrame:

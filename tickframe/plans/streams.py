@@ -3,7 +3,7 @@
 The topic is read from the ``messages`` table as a file stream, which has
 the columns of a Kafka source. Each job streams everything available
 (``availableNow``), then returns what its sinks hold. Outputs and
-checkpoints go to a new folder (see :func:`tickframe.streaming.live.work_folder`)
+checkpoints go to a new folder (see :func:`tickframe.session.work_folder`)
 unless ``work`` names one; rerunning with the same ``work`` resumes from
 the checkpoints.
 """
@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickframe.session import work_folder
 from tickframe.sources.tables import stream_table
 from tickframe.streaming import live
 
@@ -23,14 +24,14 @@ DECODED_COLUMNS = ["partition", "offset", "symbol", "timestamp", "open", "high",
 def stream_quotes_to_parquet(spark: SparkSession, base: str, work: str | None = None,
                              trigger: dict | None = None) -> DataFrame:
     """Append every decoded topic record to the Parquet quote table; return the table."""
-    work = work or live.work_folder(spark, "quote-table")
+    work = work or work_folder(spark, "quote-table")
     decoded = live.decode_messages(stream_table(spark, base, "messages"))
     live.start_quote_table(decoded, f"{work}/quotes", f"{work}/checkpoints/quote_table", trigger).awaitTermination()
     return spark.read.parquet(f"{work}/quotes").select(*DECODED_COLUMNS)
 
 
 def _run_live(spark: SparkSession, base: str, work: str | None, trigger: dict | None) -> str:
-    work = work or live.work_folder(spark, "live")
+    work = work or work_folder(spark, "live")
     live.run_live_processing(stream_table(spark, base, "messages"), f"{work}/quotes",
                              live.batch_folder_sink(f"{work}/window_updates"), f"{work}/checkpoints", trigger)
     return work
@@ -54,7 +55,7 @@ def live_quote_processing(spark: SparkSession, base: str, work: str | None = Non
 
 def archive_topic(spark: SparkSession, base: str, work: str | None = None, trigger: dict | None = None) -> DataFrame:
     """Replay the topic into the JSON-lines archive; return its (partition, offset, line) index."""
-    work = work or live.work_folder(spark, "archive")
+    work = work or work_folder(spark, "archive")
     query = live.start_archiver(stream_table(spark, base, "messages"), f"{work}/archive", f"{work}/archive_index",
                                 f"{work}/rejects", f"{work}/checkpoints/archiver", trigger)
     query.awaitTermination()
@@ -63,8 +64,13 @@ def archive_topic(spark: SparkSession, base: str, work: str | None = None, trigg
 
 def stream_publish_quotes(spark: SparkSession, base: str, work: str | None = None,
                           trigger: dict | None = None) -> DataFrame:
-    """Publish quote messages from the responses read as a stream, to a Parquet sink; return the sink."""
-    work = work or live.work_folder(spark, "publish")
+    """The poller's data path as a stream: responses in, keyless quote messages out, with a checkpoint.
+
+    Here the sink is a Parquet folder with the quote fields and ``value``; on
+    a broker, :func:`tickframe.streaming.live.start_publisher` with
+    ``fmt="kafka"`` writes ``value`` to the topic instead.
+    """
+    work = work or work_folder(spark, "publish")
     query = live.start_publisher(stream_table(spark, base, "responses"), f"{work}/checkpoints/publisher",
                                  fmt="parquet", options={"path": f"{work}/published"}, trigger=trigger)
     query.awaitTermination()

@@ -19,7 +19,6 @@ instead of duplicating it.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,22 +29,12 @@ from tickframe.operators.archive import archive_line
 from tickframe.operators.ingest import publish_quotes
 from tickframe.operators.messages import decode_messages, with_strictness
 from tickframe.operators.windows import WATERMARK_DELAY, WINDOW_DURATION, windowed_average
-from tickframe.session import checkpoint_dir
+from tickframe.session import work_folder
 from tickframe.schema import TIME
 
 BatchSink = Callable[[DataFrame, int], None]
 
 
-def work_folder(spark: SparkSession, label: str) -> str:
-    """A new folder for one run's outputs and checkpoints.
-
-    It lives under the cluster's checkpoint folder, or under the SQL
-    warehouse when none is set; both are shared storage on a cluster.
-    """
-    root = checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir")
-    return f"{root.rstrip('/')}/tickframe-{label}-{uuid.uuid4().hex}"
-
-
 def _apply_trigger(writer, trigger: dict | None):
     return writer.trigger(**(trigger or {"availableNow": True}))
 
