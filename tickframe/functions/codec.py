@@ -20,7 +20,7 @@ when they stop after the first complete value.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -57,17 +57,49 @@ def starts_object(text: Column) -> Column:
     return F.coalesce(text.rlike("^" + _JSON_SPACE + "\\{"), F.lit(False))
 
 
-def decode_object(text: Column, schema: T.StructType = QUOTE_SCHEMA) -> Column:
-    """Struct of ``schema`` fields read permissively from a text holding one JSON object.
+def parse_object(text: Column, schema: T.StructType = QUOTE_SCHEMA) -> tuple[Column, Column]:
+    """One permissive parse of ``text``: (is one JSON object, struct of ``schema`` fields).
 
-    Anything else (empty, truncated, an array, a scalar, trailing text)
-    yields a struct whose fields are all NULL. Keys are case-sensitive, extra
-    keys are ignored, integers widen to doubles and a quoted number in a
-    numeric field is NULL.
+    Anything but one JSON object (empty, truncated, an array, a scalar,
+    trailing text) is not an object and yields a struct whose fields are
+    all NULL. Keys are case-sensitive, extra keys are ignored, integers widen
+    to doubles and a quoted number in a numeric field is NULL.
     """
     parsed = F.from_json(_wrapped(text), T.ArrayType(schema), _PERMISSIVE)
-    one = F.when((F.size(parsed) == 1) & starts_object(text), parsed.getItem(0))
-    return F.struct(*[one.getField(f.name).alias(f.name) for f in schema.fields])
+    is_object = F.coalesce((F.size(parsed) == 1) & starts_object(text), F.lit(False))
+    one = F.when(is_object, parsed.getItem(0))
+    return is_object, F.struct(*[one.getField(f.name).alias(f.name) for f in schema.fields])
+
+
+def with_parsed_object(df: DataFrame, text: Column, schema: T.StructType = QUOTE_SCHEMA,
+                       name: str = "_rec") -> DataFrame:
+    """Add ``name`` (the struct of :func:`parse_object`) and ``name + "_ok"`` (is one JSON object).
+
+    The text is parsed once, in its own projection. Reading several fields
+    of a parse written inline would evaluate the parse once per field,
+    because common subexpressions under a conditional are not shared.
+    """
+    parsed = df.withColumn("_parsed", F.from_json(_wrapped(text), T.ArrayType(schema), _PERMISSIVE))
+    ok = F.coalesce((F.size("_parsed") == 1) & starts_object(text), F.lit(False))
+    flagged = parsed.withColumn(f"{name}_ok", ok)
+    return flagged.withColumn(name, F.when(F.col(f"{name}_ok"), F.col("_parsed").getItem(0))).drop("_parsed")
+
+
+def with_strict_json(df: DataFrame, text: Column, name: str = "_json") -> DataFrame:
+    """Add ``name + "_strict"`` (one strict JSON value) and ``name`` (that value as a VARIANT, else NULL).
+
+    One strict parse serves both, in its own projection.
+    """
+    wrapped = df.withColumn("_wrapped", F.try_parse_json(_wrapped(text)))
+    strict = F.coalesce(F.size(F.col("_wrapped").try_cast(T.ArrayType(T.VariantType()))) == 1, F.lit(False))
+    flagged = wrapped.withColumn(f"{name}_strict", strict)
+    value = F.when(F.col(f"{name}_strict"), F.try_variant_get(F.col("_wrapped"), "$[0]", "variant"))
+    return flagged.withColumn(name, value).drop("_wrapped")
+
+
+def decode_object(text: Column, schema: T.StructType = QUOTE_SCHEMA) -> Column:
+    """Struct of ``schema`` fields read permissively from a text holding one JSON object (see :func:`parse_object`)."""
+    return parse_object(text, schema)[1]
 
 
 def object_keys(text: Column) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tickframe.functions.codec import decode_object, event_time_from_millis, starts_object
+from tickframe.functions.codec import event_time_from_millis, with_parsed_object
 from tickframe.functions.timefn import NEW_YORK, WALL_CLOCK_PATTERN, wall_clock_text_to_instant
 from tickframe.operators.windows import windowed_average
 from tickframe.schema import PRICE_FIELDS, QUOTE_SCHEMA
@@ -33,13 +33,14 @@ def decode_archive(archive: DataFrame, zone: str = NEW_YORK) -> DataFrame:
     then its epoch milliseconds and ``old_format`` is true.
     """
     line = F.col("line")
-    fields = decode_object(line, QUOTE_SCHEMA)
-    ts_text = decode_object(line, _TIMESTAMP_TEXT).getField("timestamp")
+    parsed = with_parsed_object(with_parsed_object(archive, line, QUOTE_SCHEMA), line, _TIMESTAMP_TEXT, "_ts")
+    fields = F.col("_rec")
+    ts_text = F.col("_ts").getField("timestamp")
     current_ms = fields.getField("timestamp")
     old = current_ms.isNull() & F.coalesce(ts_text.rlike(WALL_CLOCK_PATTERN), F.lit(False))
     old_instant = wall_clock_text_to_instant(ts_text, zone)
     event_time = F.when(old, old_instant).otherwise(event_time_from_millis(current_ms))
-    objects = archive.where(_is_json_object(line))
+    objects = parsed.where(F.col("_rec_ok"))
     decoded = objects.select(
         "line_no",
         fields.getField("symbol").alias("symbol"),
@@ -52,12 +53,6 @@ def decode_archive(archive: DataFrame, zone: str = NEW_YORK) -> DataFrame:
                           "old_format")
 
 
-def _is_json_object(text: F.Column) -> F.Column:
-    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(T.StringType()),
-                         {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true"})
-    return F.coalesce((F.size(parsed) == 1) & starts_object(text), F.lit(False))
-
-
 def archive_window_average(archive: DataFrame, zone: str = NEW_YORK) -> DataFrame:
     """Five-minute average close per symbol rebuilt from the archive, old records at their recovered time."""
     return windowed_average(decode_archive(archive, zone))

@@ -13,25 +13,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tickframe.functions.codec import decode_object, encode_quote, event_time_from_millis, object_keys, starts_object
+from tickframe.functions.codec import encode_quote, event_time_from_millis, object_keys, with_parsed_object
 from tickframe.schema import BODY_KEYS, QUOTE_FIELDS
 
 BODY_SCHEMA = T.StructType([T.StructField(key, T.DoubleType()) for key, _ in BODY_KEYS])
 
 
-def _body_object(body: F.Column) -> F.Column:
-    """True when the body text is one JSON object."""
-    parsed = F.from_json(F.concat(F.lit("["), body, F.lit("]")), T.ArrayType(T.StringType()),
-                         {"allowSingleQuotes": "false"})
-    return F.coalesce((F.size(parsed) == 1) & starts_object(body), F.lit(False))
-
-
 def _with_prices(responses: DataFrame) -> DataFrame:
-    values = decode_object(F.col("body"), BODY_SCHEMA)
-    keys = object_keys(F.col("body"))
-    prices = [F.when(F.array_contains(keys, key), values.getField(key)).otherwise(F.lit(0.0)).alias(field)
+    parsed = with_parsed_object(responses, F.col("body"), BODY_SCHEMA, "_body")
+    keyed = parsed.withColumn("_keys", F.when(F.col("_body_ok"), object_keys(F.col("body"))))
+    prices = [F.when(F.array_contains("_keys", key), F.col("_body").getField(key)).otherwise(F.lit(0.0)).alias(field)
               for key, field in BODY_KEYS]
-    return responses.select("*", _body_object(F.col("body")).alias("_is_object"), *prices)
+    return keyed.select(*responses.columns, F.col("_body_ok").alias("_is_object"), *prices)
 
 
 def normalize_payloads(responses: DataFrame) -> DataFrame:
@@ -61,8 +54,8 @@ def fetch_rejects(responses: DataFrame) -> DataFrame:
 
     With :func:`publish_quotes` this splits ``responses`` exactly.
     """
-    is_object = _body_object(F.col("body"))
-    rejected = responses.where((F.col("status") >= 400) | ~is_object)
+    checked = with_parsed_object(responses, F.col("body"), BODY_SCHEMA, "_body")
+    rejected = checked.where((F.col("status") >= 400) | ~F.col("_body_ok"))
     reason = F.when(F.col("status") >= 400, F.lit("http_error")).otherwise(F.lit("not_object"))
     return rejected.select("symbol", "fetched_at", "status", "body", reason.alias("reason"))
 
