@@ -75,26 +75,29 @@ def with_parsed_object(df: DataFrame, text: Column, schema: T.StructType = QUOTE
                        name: str = "_rec") -> DataFrame:
     """Add ``name`` (the struct of :func:`parse_object`) and ``name + "_ok"`` (is one JSON object).
 
-    The text is parsed once, in its own projection. Reading several fields
-    of a parse written inline would evaluate the parse once per field,
-    because common subexpressions under a conditional are not shared.
+    The text is parsed once, in its own projection, and both columns come
+    out of a one-row generator. Written inline, the parse would run once
+    per field read, because common subexpressions under a conditional are
+    not shared. Worse, a filter on the result would be pushed below the
+    projection with the parse copied into it. Predicates on generator output
+    stay above the generator, so downstream filters cost nothing extra.
     """
     parsed = df.withColumn("_parsed", F.from_json(_wrapped(text), T.ArrayType(schema), _PERMISSIVE))
     ok = F.coalesce((F.size("_parsed") == 1) & starts_object(text), F.lit(False))
-    flagged = parsed.withColumn(f"{name}_ok", ok)
-    return flagged.withColumn(name, F.when(F.col(f"{name}_ok"), F.col("_parsed").getItem(0))).drop("_parsed")
+    row = F.struct(ok.alias(f"{name}_ok"), F.when(ok, F.col("_parsed").getItem(0)).alias(name))
+    return parsed.select(*df.columns, F.inline(F.array(row)))
 
 
 def with_strict_json(df: DataFrame, text: Column, name: str = "_json") -> DataFrame:
     """Add ``name + "_strict"`` (one strict JSON value) and ``name`` (that value as a VARIANT, else NULL).
 
-    One strict parse serves both, in its own projection.
+    One strict parse serves both, kept out of pushed-down filters as in
+    :func:`with_parsed_object`.
     """
     wrapped = df.withColumn("_wrapped", F.try_parse_json(_wrapped(text)))
     strict = F.coalesce(F.size(F.col("_wrapped").try_cast(T.ArrayType(T.VariantType()))) == 1, F.lit(False))
-    flagged = wrapped.withColumn(f"{name}_strict", strict)
-    value = F.when(F.col(f"{name}_strict"), F.try_variant_get(F.col("_wrapped"), "$[0]", "variant"))
-    return flagged.withColumn(name, value).drop("_wrapped")
+    value = F.when(strict, F.try_variant_get(F.col("_wrapped"), "$[0]", "variant"))
+    return wrapped.select(*df.columns, F.inline(F.array(F.struct(strict.alias(f"{name}_strict"), value.alias(name)))))
 
 
 def decode_object(text: Column, schema: T.StructType = QUOTE_SCHEMA) -> Column:

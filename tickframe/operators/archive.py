@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tickframe.functions.codec import event_time_from_millis, with_parsed_object
+from tickframe.functions.codec import decode_object, event_time_from_millis, with_parsed_object
 from tickframe.functions.timefn import NEW_YORK, WALL_CLOCK_PATTERN, wall_clock_text_to_instant
 from tickframe.operators.windows import windowed_average
 from tickframe.schema import PRICE_FIELDS, QUOTE_SCHEMA
@@ -33,14 +33,16 @@ def decode_archive(archive: DataFrame, zone: str = NEW_YORK) -> DataFrame:
     then its epoch milliseconds and ``old_format`` is true.
     """
     line = F.col("line")
-    parsed = with_parsed_object(with_parsed_object(archive, line, QUOTE_SCHEMA), line, _TIMESTAMP_TEXT, "_ts")
+    objects = with_parsed_object(archive, line, QUOTE_SCHEMA).where(F.col("_rec_ok"))
     fields = F.col("_rec")
-    ts_text = F.col("_ts").getField("timestamp")
     current_ms = fields.getField("timestamp")
+    # Only lines without an integer timestamp need the key read again as text.
+    objects = objects.withColumn(
+        "_ts_text", F.when(current_ms.isNull(), decode_object(line, _TIMESTAMP_TEXT).getField("timestamp")))
+    ts_text = F.col("_ts_text")
     old = current_ms.isNull() & F.coalesce(ts_text.rlike(WALL_CLOCK_PATTERN), F.lit(False))
     old_instant = wall_clock_text_to_instant(ts_text, zone)
     event_time = F.when(old, old_instant).otherwise(event_time_from_millis(current_ms))
-    objects = parsed.where(F.col("_rec_ok"))
     decoded = objects.select(
         "line_no",
         fields.getField("symbol").alias("symbol"),

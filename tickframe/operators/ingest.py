@@ -21,10 +21,15 @@ BODY_SCHEMA = T.StructType([T.StructField(key, T.DoubleType()) for key, _ in BOD
 
 def _with_prices(responses: DataFrame) -> DataFrame:
     parsed = with_parsed_object(responses, F.col("body"), BODY_SCHEMA, "_body")
-    keyed = parsed.withColumn("_keys", F.when(F.col("_body_ok"), object_keys(F.col("body"))))
-    prices = [F.when(F.array_contains("_keys", key), F.col("_body").getField(key)).otherwise(F.lit(0.0)).alias(field)
-              for key, field in BODY_KEYS]
-    return keyed.select(*responses.columns, F.col("_body_ok").alias("_is_object"), *prices)
+
+    def price(key: str) -> F.Column:
+        # A NULL value is an explicit null or a non-number if the key is there, else the key is absent (0.0).
+        value = F.col("_body").getField(key)
+        present = F.array_contains(object_keys(F.col("body")), key)
+        return F.when(value.isNotNull(), value).when(present, F.lit(None).cast("double")).otherwise(F.lit(0.0))
+
+    prices = [price(key).alias(field) for key, field in BODY_KEYS]
+    return parsed.select(*responses.columns, F.col("_body_ok").alias("_is_object"), *prices)
 
 
 def normalize_payloads(responses: DataFrame) -> DataFrame:

@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from tickframe.schema import KEY, TIEBREAK, TIME
 
-WINDOW_DURATION = "5 minutes"
+WINDOW_SECONDS = 300
 WATERMARK_DELAY = "1 minute"
 
 
-def windowed_average(df: DataFrame, duration: str = WINDOW_DURATION, value: str = "close",
+def windowed_average(df: DataFrame, seconds: int = WINDOW_SECONDS, value: str = "close",
                      out: str = "moving_avg") -> DataFrame:
     """Mean of ``value`` per (tumbling window, symbol), windows epoch-aligned and half-open.
 
@@ -23,11 +23,26 @@ def windowed_average(df: DataFrame, duration: str = WINDOW_DURATION, value: str
     NULL values are skipped and a NaN makes the mean NaN. The mean is a
     partial aggregate, combined after the shuffle, so a hot symbol costs no
     more than its share of map-side work.
+
+    A stream groups by ``window()``, whose event-time column carries the
+    watermark that evicts state and drops late rows. A batch groups by the
+    window number instead and drops untimed rows after aggregating (their
+    group counts no event time). A filter before the aggregate would be
+    pushed down into the decoding projection and decode every row twice.
     """
-    agg = (df.where(F.col(TIME).isNotNull())
-           .groupBy(F.window(TIME, duration).alias("window"), F.col(KEY))
-           .agg(F.avg(value).alias(out)))
-    return agg.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), KEY, out)
+    if df.isStreaming:
+        agg = (df.groupBy(F.window(TIME, f"{seconds} seconds").alias("window"), F.col(KEY))
+               .agg(F.avg(value).alias(out)))
+        return agg.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
+                          KEY, out)
+    span = seconds * 1_000_000
+    number = F.floor(F.unix_micros(F.col(TIME)) / F.lit(span))
+    agg = (df.withColumn("_window", number).groupBy("_window", KEY)
+           .agg(F.avg(value).alias(out), F.count(TIME).alias("_timed"))
+           .where(F.col("_timed") > 0))
+    start = F.timestamp_micros(F.col("_window") * F.lit(span))
+    end = F.timestamp_micros((F.col("_window") + F.lit(1)) * F.lit(span))
+    return agg.select(start.alias("window_start"), end.alias("window_end"), KEY, out)
 
 
 def window_average(quotes: DataFrame) -> DataFrame:

@@ -28,7 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tickframe.operators.archive import archive_line
 from tickframe.operators.ingest import publish_quotes
 from tickframe.operators.messages import decode_messages, with_strictness
-from tickframe.operators.windows import WATERMARK_DELAY, WINDOW_DURATION, windowed_average
+from tickframe.operators.windows import WATERMARK_DELAY, WINDOW_SECONDS, windowed_average
 from tickframe.session import work_folder
 from tickframe.schema import TIME
 
@@ -56,19 +56,19 @@ def start_quote_table(decoded: DataFrame, table_path: str, checkpoint: str, trig
     return _apply_trigger(writer, trigger).start()
 
 
-def window_feed(decoded: DataFrame, watermark: str = WATERMARK_DELAY, duration: str = WINDOW_DURATION) -> DataFrame:
+def window_feed(decoded: DataFrame, watermark: str = WATERMARK_DELAY, seconds: int = WINDOW_SECONDS) -> DataFrame:
     """The watermarked five-minute average close per symbol of a decoded stream."""
-    return windowed_average(decoded.withWatermark(TIME, watermark), duration)
+    return windowed_average(decoded.withWatermark(TIME, watermark), seconds)
 
 
 def start_window_feed(decoded: DataFrame, sink: BatchSink | str, checkpoint: str, trigger: dict | None = None,
-                      watermark: str = WATERMARK_DELAY, duration: str = WINDOW_DURATION) -> StreamingQuery:
+                      watermark: str = WATERMARK_DELAY, seconds: int = WINDOW_SECONDS) -> StreamingQuery:
     """Emit the windows that changed in each micro-batch (update mode).
 
     ``sink`` is a ``foreachBatch`` function or the name of a sink format
     such as ``"console"``.
     """
-    writer = (window_feed(decoded, watermark, duration).writeStream.outputMode("update")
+    writer = (window_feed(decoded, watermark, seconds).writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint))
     if callable(sink):
         writer = writer.foreachBatch(sink)
