@@ -62,6 +62,18 @@ def test_bucket_size_does_not_change_indicators(spark, bucket_rows):
     assert sorted(got, key=_symbol_seq) == sorted(want, key=_symbol_seq)
 
 
+@pytest.mark.parametrize("bucket_rows", [21, 25, 1 << 20])
+def test_bucket_size_does_not_change_samples(spark, bucket_rows):
+    gappy = ramp(90)
+    gappy[40] = None
+    quotes = series(spark, gappy, "AAA").unionByName(series(spark, [float(v % 11 + 1) for v in range(70)], "BBB"))
+    got, _ = smp.prepared_samples(quotes, bucket_rows=bucket_rows)
+    want, _ = smp.prepared_samples(quotes)
+    cols = ["symbol", "idx", "x", "y", "split", "r"]
+    assert sorted(map(tuple, got.select(cols).collect())) == sorted(map(tuple, want.select(cols).collect()))
+    assert got.count() == 90 - 10 - 29 + 70 - 29
+
+
 def test_zero_and_null_close(spark):
     zero = ramp()
     zero[19] = 0.0

@@ -12,7 +12,7 @@ many tasks instead of landing in one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickframe.functions.numeric import full_frame, nan_to_null
@@ -34,7 +34,7 @@ def quote_series(quotes: DataFrame) -> DataFrame:
     return quotes.where(F.col(KEY).isNotNull() & F.col(TIME).isNotNull()).select(*cols)
 
 
-def add_indicators(series: DataFrame, bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
+def add_indicators(series: DataFrame, bucket_rows: int = DEFAULT_BUCKET_ROWS, rank_features: bool = False) -> DataFrame:
     """Add ``pos``, ``returns``, ``volatility``, ``moving_avg_5``, ``moving_avg_10`` and ``price_diff``.
 
     * returns: close over the previous row's close, minus 1; NULL for the
@@ -42,6 +42,11 @@ def add_indicators(series: DataFrame, bucket_rows: int = DEFAULT_BUCKET_ROWS) ->
     * volatility: sample standard deviation of the last 5 returns, all present.
     * moving_avg_5, moving_avg_10: mean close of the last 5 or 10 rows, all present.
     * price_diff: close minus the previous row's close.
+
+    With ``rank_features``, rows also keep their window ``_bucket`` and get
+    ``_feature`` (a complete feature row) and ``_bucket_rank`` (its 1-based
+    rank among the feature rows of its symbol and bucket), for
+    :func:`tickframe.operators.samples.indexed_feature_rows`.
     """
     positioned = with_position(series, [KEY, TIME, TIEBREAK])
     spread, w = halo_windows(positioned, KEY, "pos", INDICATOR_HALO, bucket_rows)
@@ -53,7 +58,12 @@ def add_indicators(series: DataFrame, bucket_rows: int = DEFAULT_BUCKET_ROWS) ->
            .withColumn("volatility", full_frame(F.stddev_samp, F.col("returns"), w, 5))
            .withColumn("moving_avg_5", full_frame(F.avg, close, w, 5))
            .withColumn("moving_avg_10", full_frame(F.avg, close, w, 10)))
-    return drop_halo(out)
+    if not rank_features:
+        return drop_halo(out)
+    flagged = out.withColumn("_feature", is_feature_row() & ~F.col("_halo"))
+    ranked = flagged.withColumn("_bucket_rank", F.sum(F.when(F.col("_feature"), 1).otherwise(0)).over(
+        w.rowsBetween(Window.unboundedPreceding, 0)))
+    return ranked.where(~F.col("_halo")).drop("_halo")
 
 
 def indicator_rows(quotes: DataFrame, bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:

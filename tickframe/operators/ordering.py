@@ -62,22 +62,6 @@ def with_position(df: DataFrame, order: list[Column | str], pos_col: str = "pos"
             .drop("_part", "_local", "_offset"))
 
 
-def with_group_position(df: DataFrame, key: str, pos_col: str = "pos", group_pos_col: str = "r",
-                        size_col: str | None = None) -> DataFrame:
-    """Add ``group_pos_col``, the position inside the ``key`` group, from global positions.
-
-    Needs ``df`` numbered by :func:`with_position` in an order that starts
-    with ``key``. The per-key table is aggregated map-side and joined back;
-    adaptive execution broadcasts it when its measured size is small.
-    """
-    stats = [F.min(pos_col).alias("_start")]
-    if size_col:
-        stats.append(F.count(F.lit(1)).alias(size_col))
-    starts = df.groupBy(key).agg(*stats)
-    joined = df.join(starts, df[key].eqNullSafe(starts[key])).drop(starts[key])
-    return joined.withColumn(group_pos_col, F.col(pos_col) - F.col("_start")).drop("_start")
-
-
 def halo_windows(df: DataFrame, key: str, pos_col: str, halo: int,
                  bucket_rows: int = DEFAULT_BUCKET_ROWS) -> tuple[DataFrame, Window]:
     """Spread rows over bounded buckets with ``halo`` preceding rows copied in.

@@ -15,13 +15,13 @@ is cut across tasks rather than gathered into one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickframe.functions.numeric import min_max_scale, min_max_unscale
-from tickframe.operators.indicators import feature_table, indicator_rows, is_feature_row
-from tickframe.operators.ordering import (DEFAULT_BUCKET_ROWS, drop_halo, halo_windows, with_group_position,
-                                          with_position)
+from tickframe.operators.indicators import (FEATURE_TABLE_COLUMNS, add_indicators, feature_table, indicator_rows,
+                                            is_feature_row, quote_series)
+from tickframe.operators.ordering import DEFAULT_BUCKET_ROWS, drop_halo, halo_windows
 from tickframe.schema import CV_FOLDS, FEATURES, KEY, SEQUENCE_LENGTH
 
 
@@ -31,10 +31,24 @@ def train_count(samples: F.Column) -> F.Column:
 
 
 def indexed_feature_rows(quotes: DataFrame, bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
-    """Feature rows with ``r``, their 0-based position in the symbol's feature rows, and ``m``, the symbol's count."""
-    rows = feature_table(quotes, bucket_rows, keep_position=True)
-    dense = with_position(rows, ["pos"], pos_col="fpos")
-    return with_group_position(dense, KEY, "fpos", "r", size_col="m").drop("pos")
+    """Feature rows with ``r``, their 0-based position in the symbol's feature rows, and ``m``, the symbol's count.
+
+    The indicator windows already count feature rows inside each
+    (symbol, bucket). A table with one row per bucket turns those counts into
+    offsets: a prefix sum per symbol over its buckets. Its size is the number
+    of buckets, not of rows, and it is joined back. No second global sort is
+    needed.
+    """
+    rows = add_indicators(quote_series(quotes), bucket_rows, rank_features=True).where(F.col("_feature"))
+    counts = rows.groupBy(KEY, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    by_bucket = Window.partitionBy(KEY).orderBy("_bucket")
+    offsets = counts.select(
+        KEY, "_bucket",
+        F.coalesce(F.sum("_n").over(by_bucket.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"),
+        F.sum("_n").over(Window.partitionBy(KEY)).alias("m"))
+    indexed = rows.join(offsets, [KEY, "_bucket"])
+    return indexed.select(*FEATURE_TABLE_COLUMNS, (F.col("_before") + F.col("_bucket_rank") - 1).alias("r"),
+                          F.col("m").cast("long").alias("m"))
 
 
 # Scaler --------------------------------------------------------------------------------------------------------
@@ -101,16 +115,17 @@ def cut_sequences(scaled: DataFrame, bucket_rows: int = DEFAULT_BUCKET_ROWS) ->
 
     ``x`` holds the 20 preceding vectors, oldest first, and ``y`` is this
     row's scaled close. ``idx = r - 20``, and ``n = m - 20`` is the
-    symbol's sample count. Needs ``fpos``, ``r`` and ``m`` from
-    :func:`indexed_feature_rows`.
+    symbol's sample count. Needs ``r`` and ``m`` from
+    :func:`indexed_feature_rows`; windows run over buckets of ``r`` per
+    symbol, with the 20 rows before each bucket copied in.
     """
     vectors = scaled.withColumn("_vec", F.array(*FEATURES))
-    spread, w = halo_windows(vectors, KEY, "fpos", SEQUENCE_LENGTH, bucket_rows)
+    spread, w = halo_windows(vectors, KEY, "r", SEQUENCE_LENGTH, bucket_rows)
     windowed = spread.withColumn("x", F.collect_list("_vec").over(w.rowsBetween(-SEQUENCE_LENGTH, -1)))
     samples = drop_halo(windowed).where(F.col("r") >= SEQUENCE_LENGTH)
     return samples.select(
         KEY, (F.col("r") - SEQUENCE_LENGTH).alias("idx"), "event_time", "seq", "x",
-        F.col("close").alias("y"), (F.col("m") - SEQUENCE_LENGTH).alias("n"), "fpos", "r")
+        F.col("close").alias("y"), (F.col("m") - SEQUENCE_LENGTH).alias("n"), "r")
 
 
 def with_split(samples: DataFrame) -> DataFrame:
