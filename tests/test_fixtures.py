@@ -191,3 +191,15 @@ def test_positions_are_dense_with_ties(spark):
     df = spark.createDataFrame([(i % 3, i // 7) for i in range(200)], "a int, b int")
     pos = sorted(r.pos for r in with_position(df, ["a", "b"], partitions=5).collect())
     assert pos == list(range(200))
+
+
+def test_quote_gaps_across_buckets(spark):
+    from tickframe.operators.quotes import quote_gaps
+    start = datetime.datetime(2025, 3, 3, 15, tzinfo=UTC)
+    minutes = [0, 1, 2, 10, 11, 30, 31, 32, 33, 50]
+    rows = [("AAA", None, 1.0, 1.0, 1.0, 1.0, 1.0, 1.0, start + datetime.timedelta(minutes=m), i)
+            for i, m in enumerate(minutes)]
+    quotes = spark.createDataFrame(rows, QUOTES)
+    for bucket_rows in (2, 3, 1 << 20):
+        got = sorted((r.seq, r.gap_ms) for r in quote_gaps(quotes, 300, bucket_rows).collect())
+        assert got == [(3, 480_000), (5, 1_140_000), (9, 1_020_000)]

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickframe.functions.numeric import present
-from tickframe.operators.ordering import with_position
+from tickframe.operators.ordering import DEFAULT_BUCKET_ROWS, drop_halo, halo_windows, with_position
 from tickframe.schema import KEY, TIEBREAK, TIME
 
 QUOTE_COLUMNS = ["symbol", "timestamp", "open", "high", "low", "close", "volume", "previous_close", "event_time", "seq"]
@@ -119,3 +119,21 @@ def quote_quality_report(quotes: DataFrame) -> DataFrame:
         count_if(~present(volume)).alias("missing_volume"),
         count_if(is_complete()).alias("complete"),
     )
+
+
+def quote_gaps(quotes: DataFrame, min_seconds: int = 300, bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
+    """Polling gaps: consecutive quotes of a symbol more than ``min_seconds`` apart.
+
+    Consecutive means adjacent in the symbol's series (timed rows in
+    (event_time, seq) order). A gap longer than a window can leave that
+    window without an average and shortens the feature series. The previous
+    quote comes from a one-row halo window, so a long series is still cut
+    across tasks.
+    """
+    timed = quotes.where(F.col(KEY).isNotNull() & F.col(TIME).isNotNull()).select(KEY, TIME, TIEBREAK)
+    numbered = with_position(timed, [KEY, TIME, TIEBREAK])
+    spread, w = halo_windows(numbered, KEY, "pos", 1, bucket_rows)
+    paired = drop_halo(spread.withColumn("previous_time", F.lag(TIME).over(w)))
+    gap_ms = F.unix_millis(F.col(TIME)) - F.unix_millis(F.col("previous_time"))
+    return (paired.withColumn("gap_ms", gap_ms).where(F.col("gap_ms") > min_seconds * 1000)
+            .select(KEY, TIEBREAK, "previous_time", TIME, "gap_ms"))

@@ -150,6 +150,11 @@ def quote_quality_report(spark: SparkSession, base: str) -> DataFrame:
     return qt.quote_quality_report(_quotes(spark, base))
 
 
+def quote_gaps(spark: SparkSession, base: str, min_seconds: int = 300) -> DataFrame:
+    """Consecutive quotes of a symbol more than ``min_seconds`` apart."""
+    return qt.quote_gaps(_quotes(spark, base), min_seconds)
+
+
 def local_time_labels(spark: SparkSession, base: str, zone: str = NEW_YORK) -> DataFrame:
     return reports.local_time_labels(_quotes(spark, base), zone)
 
