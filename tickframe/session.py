@@ -33,10 +33,6 @@ def build_session(master: str | None = None, app_name: str = "tickframe", shuffl
     return builder.getOrCreate()
 
 
-def session_time_zone(spark: SparkSession) -> str:
-    return spark.conf.get("spark.sql.session.timeZone")
-
-
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
