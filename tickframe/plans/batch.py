@@ -59,7 +59,11 @@ def responses_to_quotes(spark: SparkSession, base: str) -> DataFrame:
 
 
 def encode_quotes(spark: SparkSession, base: str) -> DataFrame:
-    """Every quote row as a UTF-8 JSON message value."""
+    """Every quote row as a UTF-8 JSON message value.
+
+    To put the values on a topic, pass the result to
+    :func:`tickframe.sources.kafka.publish_values`.
+    """
     return _quotes(spark, base).select("seq", encode_quote(*QUOTE_FIELDS).alias("value"))
 
 

@@ -38,3 +38,8 @@ def kafka_backfill(spark: SparkSession, servers: str, topic: str) -> DataFrame:
 def kafka_write_options(servers: str, topic: str) -> dict[str, str]:
     """Options for ``write``/``writeStream.format("kafka")`` of a ``value`` column, without key."""
     return {"kafka.bootstrap.servers": servers, "topic": topic}
+
+
+def publish_values(df: DataFrame, servers: str, topic: str) -> None:
+    """Write the ``value`` column of ``df`` to ``topic`` as one keyless record per row (a batch write)."""
+    df.select("value").write.format("kafka").options(**kafka_write_options(servers, topic)).save()
