@@ -71,6 +71,22 @@ def parse_object(text: Column, schema: T.StructType = QUOTE_SCHEMA) -> tuple[Col
     return is_object, F.struct(*[one.getField(f.name).alias(f.name) for f in schema.fields])
 
 
+def spread_for_parsing(df: DataFrame) -> DataFrame:
+    """Spread a batch input over all cores when its scan yields fewer splits than that.
+
+    JSON parsing costs CPU per byte. A small table stored as one Parquet row
+    group is read by one task, and would be parsed on one core. Large inputs
+    already have more splits than cores and pass through unchanged, as do
+    streams.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def with_parsed_object(df: DataFrame, text: Column, schema: T.StructType = QUOTE_SCHEMA,
                        name: str = "_rec") -> DataFrame:
     """Add ``name`` (the struct of :func:`parse_object`) and ``name + "_ok"`` (is one JSON object).
@@ -82,7 +98,7 @@ def with_parsed_object(df: DataFrame, text: Column, schema: T.StructType = QUOTE
     projection with the parse copied into it. Predicates on generator output
     stay above the generator, so downstream filters cost nothing extra.
     """
-    parsed = df.withColumn("_parsed", F.from_json(_wrapped(text), T.ArrayType(schema), _PERMISSIVE))
+    parsed = spread_for_parsing(df).withColumn("_parsed", F.from_json(_wrapped(text), T.ArrayType(schema), _PERMISSIVE))
     ok = F.coalesce((F.size("_parsed") == 1) & starts_object(text), F.lit(False))
     row = F.struct(ok.alias(f"{name}_ok"), F.when(ok, F.col("_parsed").getItem(0)).alias(name))
     return parsed.select(*df.columns, F.inline(F.array(row)))
@@ -94,7 +110,7 @@ def with_strict_json(df: DataFrame, text: Column, name: str = "_json") -> DataFr
     One strict parse serves both, kept out of pushed-down filters as in
     :func:`with_parsed_object`.
     """
-    wrapped = df.withColumn("_wrapped", F.try_parse_json(_wrapped(text)))
+    wrapped = spread_for_parsing(df).withColumn("_wrapped", F.try_parse_json(_wrapped(text)))
     strict = F.coalesce(F.size(F.col("_wrapped").try_cast(T.ArrayType(T.VariantType()))) == 1, F.lit(False))
     value = F.when(strict, F.try_variant_get(F.col("_wrapped"), "$[0]", "variant"))
     return wrapped.select(*df.columns, F.inline(F.array(F.struct(strict.alias(f"{name}_strict"), value.alias(name)))))
