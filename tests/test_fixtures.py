@@ -203,3 +203,13 @@ def test_quote_gaps_across_buckets(spark):
     for bucket_rows in (2, 3, 1 << 20):
         got = sorted((r.seq, r.gap_ms) for r in quote_gaps(quotes, 300, bucket_rows).collect())
         assert got == [(3, 480_000), (5, 1_140_000), (9, 1_020_000)]
+
+
+def test_small_inputs_are_spread_before_parsing(spark):
+    from tickframe.functions.codec import spread_for_parsing
+    cores = spark.sparkContext.defaultParallelism
+    one = spark.range(100).coalesce(1)
+    assert spread_for_parsing(one).rdd.getNumPartitions() == cores
+    many = spark.range(100).repartition(cores + 3)
+    assert spread_for_parsing(many).rdd.getNumPartitions() == cores + 3
+    assert sorted(r.id for r in spread_for_parsing(one).collect()) == list(range(100))
