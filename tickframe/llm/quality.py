@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructField
+from pyspark.sql.types import BinaryType, DoubleType, StructField
 
 from tickframe.llm.common import Remembered, append_columns
 from tickframe.llm.training import fit_logistic
@@ -77,7 +77,8 @@ def hinge_descent(rows: list[np.ndarray], scale: np.ndarray, labels: np.ndarray,
     """
     weights, bias = np.zeros(len(scale)), 0.0
     dual = np.zeros(len(rows))
-    values = [scale[r] / np.sqrt(max(len(r), 1)) for r in rows]
+    scale32 = scale.astype(np.float32)
+    values = [scale32[r] / np.float32(np.sqrt(max(len(r), 1))) for r in rows]
     norms = [float(v @ v) + 1 for v in values]
     random = np.random.default_rng(seed)
     for _ in range(rounds):
@@ -99,10 +100,9 @@ def learn_quality(sample: DataFrame) -> QualityModel:
     A fifth of the rows is kept from the fit and sets the probabilities.
     """
     sample = sample.groupBy("text").agg(F.max("label").alias("label"))
-    field = StructField("found", ArrayType(IntegerType()))
-    rows = append_columns(sample, ["text"], [field], _indicators).select("found", "label", F.crc32(F.encode("text", "UTF-8")).alias("h")).collect()
+    rows = append_columns(sample, ["text"], [StructField("found", BinaryType())], _indicators).select("found", "label", F.crc32(F.encode("text", "UTF-8")).alias("h")).collect()
     rows.sort(key=lambda r: r["h"])
-    found = [np.array(r["found"], dtype=np.int32) for r in rows]
+    found = [np.frombuffer(r["found"], dtype=np.int32) for r in rows]
     labels = np.array([r["label"] for r in rows])
     if len(set(labels.tolist())) < 2:
         return QualityModel(np.zeros(1 << BITS), 0.0, 0.0, 3.0 if labels.sum() or not len(labels) else -3.0)
@@ -120,7 +120,7 @@ def learn_quality(sample: DataFrame) -> QualityModel:
 
 def _indicators():
     features = Features()
-    return lambda texts: [pa.array([features(t or "") for t in texts.to_pylist()], pa.list_(pa.int32()))]
+    return lambda texts: [pa.array([features(t or "").tobytes() for t in texts.to_pylist()], pa.binary())]
 
 
 def score_quality(docs: DataFrame, model: QualityModel, text: str = "text", score: str = "score") -> DataFrame:
