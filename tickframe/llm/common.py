@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from tickframe.session import ship_package
+from tickframe.session import shared_folder, ship_package
 
 
 def append_columns(df: DataFrame, inputs: Sequence[str], fields: Sequence[StructField],
@@ -61,17 +61,8 @@ class Remembered(dict):
 
 
 def settle(df: DataFrame) -> DataFrame:
-    """Cut the lineage with a reliable checkpoint in the folder the cluster shares.
-
-    The folder comes from ``spark.checkpoint.dir``. A session that has none
-    must set one first, since a lost executor would otherwise lose the rows.
-    """
-    context = df.sparkSession.sparkContext
-    if not context.getCheckpointDir():
-        folder = df.sparkSession.conf.get("spark.checkpoint.dir", None)
-        if not folder:
-            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(folder)
+    """Cut the lineage with a reliable checkpoint in the folder that all executors share."""
+    shared_folder(df.sparkSession)
     return df.checkpoint()
 
 
