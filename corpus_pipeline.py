@@ -8,8 +8,6 @@ the place of every piece in the sequences. ``run`` applies them to a folder's
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +17,7 @@ from tickframe.llm.packing import cut_pieces, pack_pieces
 from tickframe.llm.personal_data import learn_personal_data, mask_personal_data
 from tickframe.llm.quality import score_quality
 from tickframe.llm.toxicity import score_toxicity
-from tickframe.session import checkpoint_dir
+from tickframe.session import work_folder
 from tickframe.sources.tables import read_table
 
 
@@ -63,10 +61,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents; results are stored in the shared checkpoint folder."""
-    root = checkpoint_dir(spark)
-    if not root:
-        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-    folder = f"{root.rstrip('/')}/corpus-{uuid.uuid4().hex}"
+    folder = work_folder(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
     for number, (_, stage) in enumerate(STAGES):
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{number}")
