@@ -187,10 +187,14 @@ def test_clock_change(spark):
     assert local == [datetime.datetime(2024, 11, 3, 1, 30)] * 2
 
 
-def test_positions_are_dense_with_ties(spark):
-    df = spark.createDataFrame([(i % 3, i // 7) for i in range(200)], "a int, b int")
-    pos = sorted(r.pos for r in with_position(df, ["a", "b"], partitions=5).collect())
-    assert pos == list(range(200))
+def test_positions_are_dense_whatever_the_chunks(spark):
+    start = datetime.datetime(2025, 3, 3, tzinfo=UTC)
+    rows = [("AB"[i % 2] if i % 5 else None, None if i % 7 == 0 else start + datetime.timedelta(hours=i // 3), i) for i in range(200)]
+    df = spark.createDataFrame(rows, "symbol string, event_time timestamp, seq long")
+    order = lambda r: (r[0] is None, r[0] or "", r[1] is None, r[1] or start, r[2])
+    expected = {r[2]: i for i, r in enumerate(sorted(rows, key=order))}
+    for seconds in (3_600, 86_400, 10**9):
+        assert {r.seq: r.pos for r in with_position(df, across=True, chunk_seconds=seconds).collect()} == expected
 
 
 def test_quote_gaps_across_buckets(spark):
@@ -203,13 +207,3 @@ def test_quote_gaps_across_buckets(spark):
     for bucket_rows in (2, 3, 1 << 20):
         got = sorted((r.seq, r.gap_ms) for r in quote_gaps(quotes, 300, bucket_rows).collect())
         assert got == [(3, 480_000), (5, 1_140_000), (9, 1_020_000)]
-
-
-def test_small_inputs_are_spread_before_parsing(spark):
-    from tickframe.functions.codec import spread_for_parsing
-    cores = spark.sparkContext.defaultParallelism
-    one = spark.range(100).coalesce(1)
-    assert spread_for_parsing(one).rdd.getNumPartitions() == cores
-    many = spark.range(100).repartition(cores + 3)
-    assert spread_for_parsing(many).rdd.getNumPartitions() == cores + 3
-    assert sorted(r.id for r in spread_for_parsing(one).collect()) == list(range(100))

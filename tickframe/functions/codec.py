@@ -1,36 +1,28 @@
-"""JSON encoding and decoding of quote messages, as column expressions.
+"""JSON encoding and decoding of quote messages.
 
-All of it runs inside the JVM (``from_json``, ``to_json``, ``try_parse_json``),
-so decoding stays in whole-stage code generation and serves batch and stream
-alike.
+Encoding runs inside the JVM. Reading goes through :mod:`tickframe.functions.json_text`,
+once per text, and serves batch and stream alike. It offers two views of a text:
 
-Two readings of a text are offered:
-
-* **permissive** (:func:`decode_object`): what a stream consumer stores. A
-  ``NaN`` token is a number, a repeated key keeps its last value, a field of
-  the wrong type is NULL and the other fields survive.
-* **strict** (:func:`is_strict_json`): RFC 8259, one value, no ``NaN`` or
-  ``Infinity`` tokens and no key twice in one object.
-
-Both wrap the text in ``[`` ... ``]`` before parsing: a text that is one JSON
-value then parses to a one-element array, while trailing text, a second value
-or an empty string does not. That closes the gap that the parsers leave
-when they stop after the first complete value.
+* **permissive**: what a stream consumer stores. A ``NaN`` token is a number, a
+  repeated key keeps its last value, and a field of the wrong type is NULL while
+  the other fields survive.
+* **strict**: RFC 8259, one value, no ``NaN`` or ``Infinity`` tokens and no key
+  twice in one object.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tickframe.functions.json_text import read_texts
 from tickframe.schema import QUOTE_FIELDS, QUOTE_SCHEMA
+from tickframe.session import ship_package
 
-# Parser options of the permissive reading. Single-quoted strings are not JSON.
-_PERMISSIVE = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true", "mode": "PERMISSIVE"}
-
-# Characters JSON counts as white space.
-_JSON_SPACE = "[ \\t\\n\\r]*"
+# Furthest epoch millisecond whose microseconds fit a timestamp.
+LAST_MILLI = (2**63 - 1) // 1000
 
 
 def utf8_text(value: Column) -> Column:
@@ -38,97 +30,32 @@ def utf8_text(value: Column) -> Column:
     return F.make_valid_utf8(value.cast("string"))
 
 
-def is_valid_utf8(value: Column) -> Column:
-    return F.is_valid_utf8(value.cast("string"))
-
-
-def _wrapped(text: Column) -> Column:
-    return F.concat(F.lit("["), text, F.lit("]"))
-
-
-def is_strict_json(text: Column) -> Column:
-    """True when ``text`` is exactly one strict JSON value (surrounding white space allowed)."""
-    parsed = F.try_parse_json(_wrapped(text))
-    return F.coalesce(F.size(parsed.try_cast(T.ArrayType(T.VariantType()))) == 1, F.lit(False))
-
-
-def starts_object(text: Column) -> Column:
-    """True when the first non-blank character is ``{``; for a valid JSON text, 'is an object'."""
-    return F.coalesce(text.rlike("^" + _JSON_SPACE + "\\{"), F.lit(False))
-
+def read_json(text: Column, schema: T.StructType) -> Column:
+    """Struct of ``strict, is_object, keys, record`` for a text (see :func:`tickframe.functions.json_text.read_texts`)."""
+    ship_package(SparkSession.active())
+    record = T.StructType([T.StructField(f.name, f.dataType) for f in schema.fields])
+    result = T.StructType([T.StructField("strict", T.BooleanType()), T.StructField("is_object", T.BooleanType()),
+                           T.StructField("keys", T.ArrayType(T.StringType())), T.StructField("record", record)])
 
-def parse_object(text: Column, schema: T.StructType = QUOTE_SCHEMA) -> tuple[Column, Column]:
-    """One permissive parse of ``text``: (is one JSON object, struct of ``schema`` fields).
+    def read(texts: pa.Array) -> pa.Array:
+        return read_texts(texts, schema)
 
-    Anything but one JSON object (empty, truncated, an array, a scalar,
-    trailing text) is not an object and yields a struct whose fields are
-    all NULL. Keys are case-sensitive, extra keys are ignored, integers widen
-    to doubles and a quoted number in a numeric field is NULL.
-    """
-    parsed = F.from_json(_wrapped(text), T.ArrayType(schema), _PERMISSIVE)
-    is_object = F.coalesce((F.size(parsed) == 1) & starts_object(text), F.lit(False))
-    one = F.when(is_object, parsed.getItem(0))
-    return is_object, F.struct(*[one.getField(f.name).alias(f.name) for f in schema.fields])
-
-
-def spread_for_parsing(df: DataFrame) -> DataFrame:
-    """Spread a batch input over all cores when its scan yields fewer splits than that.
-
-    JSON parsing costs CPU per byte. A small table stored as one Parquet row
-    group is read by one task, and would be parsed on one core. Large inputs
-    already have more splits than cores and pass through unchanged, as do
-    streams.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
-
-
-def with_parsed_object(df: DataFrame, text: Column, schema: T.StructType = QUOTE_SCHEMA,
-                       name: str = "_rec") -> DataFrame:
-    """Add ``name`` (the struct of :func:`parse_object`) and ``name + "_ok"`` (is one JSON object).
-
-    The text is parsed once, in its own projection, and both columns come
-    out of a one-row generator. Written inline, the parse would run once
-    per field read, because common subexpressions under a conditional are
-    not shared. Worse, a filter on the result would be pushed below the
-    projection with the parse copied into it. Predicates on generator output
-    stay above the generator, so downstream filters cost nothing extra.
-    """
-    parsed = spread_for_parsing(df).withColumn("_parsed", F.from_json(_wrapped(text), T.ArrayType(schema), _PERMISSIVE))
-    ok = F.coalesce((F.size("_parsed") == 1) & starts_object(text), F.lit(False))
-    row = F.struct(ok.alias(f"{name}_ok"), F.when(ok, F.col("_parsed").getItem(0)).alias(name))
-    return parsed.select(*df.columns, F.inline(F.array(row)))
+    return F.arrow_udf(read, result)(text)
 
 
-def with_strict_json(df: DataFrame, text: Column, name: str = "_json") -> DataFrame:
-    """Add ``name + "_strict"`` (one strict JSON value) and ``name`` (that value as a VARIANT, else NULL).
+def with_json(df: DataFrame, text: Column, schema: T.StructType = QUOTE_SCHEMA) -> DataFrame:
+    """Add ``strict``, ``is_object``, ``keys`` and ``record`` read from a text column.
 
-    One strict parse serves both, kept out of pushed-down filters as in
-    :func:`with_parsed_object`.
+    They come out of a one-row generator: a filter on them stays above it, so
+    that each text is read once.
     """
-    wrapped = spread_for_parsing(df).withColumn("_wrapped", F.try_parse_json(_wrapped(text)))
-    strict = F.coalesce(F.size(F.col("_wrapped").try_cast(T.ArrayType(T.VariantType()))) == 1, F.lit(False))
-    value = F.when(strict, F.try_variant_get(F.col("_wrapped"), "$[0]", "variant"))
-    return wrapped.select(*df.columns, F.inline(F.array(F.struct(strict.alias(f"{name}_strict"), value.alias(name)))))
-
-
-def decode_object(text: Column, schema: T.StructType = QUOTE_SCHEMA) -> Column:
-    """Struct of ``schema`` fields read permissively from a text holding one JSON object (see :func:`parse_object`)."""
-    return parse_object(text, schema)[1]
-
-
-def object_keys(text: Column) -> Column:
-    """Top-level keys of a JSON object text, NULL when the text is not an object."""
-    return F.json_object_keys(text)
+    return df.withColumn("_json", read_json(text, schema)).select(*df.columns, F.inline(F.array("_json")))
 
 
 def decode_quote(text: Column) -> Column:
-    """The eight quote fields of a message text, permissively (see :func:`decode_object`)."""
-    return decode_object(text, QUOTE_SCHEMA)
+    """The eight quote fields of a message text, permissively; all NULL if it is not one JSON object."""
+    record = read_json(text, QUOTE_SCHEMA).getField("record")
+    return F.struct(*[record.getField(f).alias(f) for f in QUOTE_FIELDS])
 
 
 def encode_quote(*fields: Column | str) -> Column:
@@ -143,5 +70,5 @@ def encode_quote(*fields: Column | str) -> Column:
 
 
 def event_time_from_millis(millis: Column) -> Column:
-    """Epoch milliseconds to an instant, keeping the milliseconds exactly."""
-    return F.timestamp_millis(millis)
+    """Epoch milliseconds to an instant, keeping the milliseconds exactly; NULL beyond the range of timestamps."""
+    return F.timestamp_millis(F.when(F.abs(millis) <= LAST_MILLI, millis))

@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tickframe.functions.codec import decode_object, event_time_from_millis, with_parsed_object
+from tickframe.functions.codec import event_time_from_millis, with_json
 from tickframe.functions.timefn import NEW_YORK, WALL_CLOCK_PATTERN, wall_clock_text_to_instant
 from tickframe.operators.windows import windowed_average
 from tickframe.schema import PRICE_FIELDS, QUOTE_SCHEMA
 
-# The timestamp key read as text, to recognize old records.
-_TIMESTAMP_TEXT = T.StructType([T.StructField("timestamp", T.StringType())])
+# Quote fields, and the timestamp read as text too, to recognize old records.
+LINE_SCHEMA = T.StructType([*QUOTE_SCHEMA.fields, T.StructField("timestamp_text", T.StringType(), metadata={"key": "timestamp"})])
 
 
 def archive_line(value: F.Column) -> F.Column:
@@ -32,14 +32,9 @@ def decode_archive(archive: DataFrame, zone: str = NEW_YORK) -> DataFrame:
     or NULL when a clock change skips or repeats that time. ``timestamp`` is
     then its epoch milliseconds and ``old_format`` is true.
     """
-    line = F.col("line")
-    objects = with_parsed_object(archive, line, QUOTE_SCHEMA).where(F.col("_rec_ok"))
-    fields = F.col("_rec")
-    current_ms = fields.getField("timestamp")
-    # Only lines without an integer timestamp need the key read again as text.
-    objects = objects.withColumn(
-        "_ts_text", F.when(current_ms.isNull(), decode_object(line, _TIMESTAMP_TEXT).getField("timestamp")))
-    ts_text = F.col("_ts_text")
+    objects = with_json(archive, F.col("line"), LINE_SCHEMA).where("is_object")
+    fields = F.col("record")
+    current_ms, ts_text = fields.getField("timestamp"), fields.getField("timestamp_text")
     old = current_ms.isNull() & F.coalesce(ts_text.rlike(WALL_CLOCK_PATTERN), F.lit(False))
     old_instant = wall_clock_text_to_instant(ts_text, zone)
     event_time = F.when(old, old_instant).otherwise(event_time_from_millis(current_ms))

@@ -5,7 +5,7 @@ A symbol's *series* is its rows with a symbol and an event time, in
 Frames count rows, not time, so gaps in time do not matter. Rolling
 statistics are defined only once their frame is full, as in pandas.
 
-The windows run over bounded buckets of the globally ordered series (see
+The windows run over bounded buckets of the ordered series (see
 :mod:`tickframe.operators.ordering`), so one very long series is spread over
 many tasks instead of landing in one.
 """
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tickframe.functions.numeric import full_frame, nan_to_null
 from tickframe.operators.ordering import DEFAULT_BUCKET_ROWS, drop_halo, halo_windows, with_position
-from tickframe.schema import FEATURES, KEY, PRICE_FIELDS, TIEBREAK, TIME
+from tickframe.schema import FEATURES, KEY, PRICE_FIELDS, TIME
 
 # Rows before the current one that the widest frame reads: the 10-row average.
 INDICATOR_HALO = 9
@@ -48,7 +48,7 @@ def add_indicators(series: DataFrame, bucket_rows: int = DEFAULT_BUCKET_ROWS, ra
     rank among the feature rows of its symbol and bucket), for
     :func:`tickframe.operators.samples.indexed_feature_rows`.
     """
-    positioned = with_position(series, [KEY, TIME, TIEBREAK])
+    positioned = with_position(series)
     spread, w = halo_windows(positioned, KEY, "pos", INDICATOR_HALO, bucket_rows)
     close = F.col("close")
     prev = F.lag(close).over(w)

@@ -13,33 +13,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tickframe.functions.codec import encode_quote, event_time_from_millis, object_keys, with_parsed_object
+from tickframe.functions.codec import encode_quote, event_time_from_millis, with_json
 from tickframe.schema import BODY_KEYS, QUOTE_FIELDS
 
 BODY_SCHEMA = T.StructType([T.StructField(key, T.DoubleType()) for key, _ in BODY_KEYS])
 
 
 def _with_prices(responses: DataFrame) -> DataFrame:
-    parsed = with_parsed_object(responses, F.col("body"), BODY_SCHEMA, "_body")
+    parsed = with_json(responses, F.col("body"), BODY_SCHEMA)
 
     def price(key: str) -> F.Column:
-        # A NULL value is an explicit null or a non-number if the key is there, else the key is absent (0.0).
-        value = F.col("_body").getField(key)
-        present = F.array_contains(object_keys(F.col("body")), key)
-        return F.when(value.isNotNull(), value).when(present, F.lit(None).cast("double")).otherwise(F.lit(0.0))
+        return F.when(F.array_contains("keys", key), F.col("record").getField(key)).otherwise(F.lit(0.0))
 
     prices = [price(key).alias(field) for key, field in BODY_KEYS]
-    return parsed.select(*responses.columns, F.col("_body_ok").alias("_is_object"), *prices)
+    return parsed.select(*responses.columns, "is_object", *prices)
 
 
 def normalize_payloads(responses: DataFrame) -> DataFrame:
     """Quote prices of every response whose body is a JSON object, whatever its status."""
-    rows = _with_prices(responses).where(F.col("_is_object"))
+    rows = _with_prices(responses).where(F.col("is_object"))
     return rows.select("symbol", "fetched_at", "status", *[field for _, field in BODY_KEYS])
 
 
 def _quotes_from_responses(responses: DataFrame) -> DataFrame:
-    rows = _with_prices(responses).where(F.col("_is_object") & (F.col("status") < 400))
+    rows = _with_prices(responses).where(F.col("is_object") & (F.col("status") < 400))
     return rows.select("symbol", F.unix_millis("fetched_at").alias("timestamp"), *[f for _, f in BODY_KEYS])
 
 
@@ -59,8 +56,8 @@ def fetch_rejects(responses: DataFrame) -> DataFrame:
 
     With :func:`publish_quotes` this splits ``responses`` exactly.
     """
-    checked = with_parsed_object(responses, F.col("body"), BODY_SCHEMA, "_body")
-    rejected = checked.where((F.col("status") >= 400) | ~F.col("_body_ok"))
+    checked = with_json(responses, F.col("body"), BODY_SCHEMA)
+    rejected = checked.where((F.col("status") >= 400) | ~F.col("is_object"))
     reason = F.when(F.col("status") >= 400, F.lit("http_error")).otherwise(F.lit("not_object"))
     return rejected.select("symbol", "fetched_at", "status", "body", reason.alias("reason"))
 

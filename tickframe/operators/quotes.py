@@ -43,7 +43,7 @@ def filter_symbols(quotes: DataFrame, symbols: Sequence[str] | None) -> DataFram
 def symbol_series(quotes: DataFrame, symbol: str) -> DataFrame:
     """One symbol's timed quotes with ``position`` 0, 1, ... in (event_time, seq) order."""
     rows = quotes.where((F.col(KEY) == F.lit(symbol)) & F.col(TIME).isNotNull())
-    numbered = with_position(rows, [TIME, TIEBREAK], pos_col="position")
+    numbered = with_position(rows, pos_col="position")
     return numbered.select("position", *QUOTE_COLUMNS)
 
 
@@ -86,10 +86,10 @@ def top_symbol_rows(quotes: DataFrame, n: int = 5) -> DataFrame:
 def sorted_quotes(quotes: DataFrame) -> DataFrame:
     """The whole table in (symbol, event_time, seq) order with ``ordinal`` 1, 2, ...
 
-    Ordinals come from a range-partitioned sort plus per-partition offsets,
-    not from a single-partition window.
+    Ordinals come from counts per symbol and chunk of time, not from a
+    single-partition window over the rows.
     """
-    numbered = with_position(quotes.select(*QUOTE_COLUMNS), table_order(), pos_col="pos")
+    numbered = with_position(quotes.select(*QUOTE_COLUMNS), across=True)
     return numbered.select((F.col("pos") + 1).alias("ordinal"), *QUOTE_COLUMNS)
 
 
@@ -131,9 +131,25 @@ def quote_gaps(quotes: DataFrame, min_seconds: int = 300, bucket_rows: int = DEF
     across tasks.
     """
     timed = quotes.where(F.col(KEY).isNotNull() & F.col(TIME).isNotNull()).select(KEY, TIME, TIEBREAK)
-    numbered = with_position(timed, [KEY, TIME, TIEBREAK])
+    numbered = with_position(timed)
     spread, w = halo_windows(numbered, KEY, "pos", 1, bucket_rows)
     paired = drop_halo(spread.withColumn("previous_time", F.lag(TIME).over(w)))
     gap_ms = F.unix_millis(F.col(TIME)) - F.unix_millis(F.col("previous_time"))
     return (paired.withColumn("gap_ms", gap_ms).where(F.col("gap_ms") > min_seconds * 1000)
             .select(KEY, TIEBREAK, "previous_time", TIME, "gap_ms"))
+
+
+def stale_quotes(quotes: DataFrame, bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
+    """Quotes whose open, high, low and close all repeat the symbol's previous quote.
+
+    Flat polling outside trading hours produces them. Copies of a quote, equal in
+    everything but ``seq``, count once with the lowest ``seq``. A NULL or NaN
+    price equals nothing.
+    """
+    timed = quotes.where(F.col(KEY).isNotNull() & F.col(TIME).isNotNull())
+    once = timed.groupBy(*[c for c in QUOTE_COLUMNS if c != TIEBREAK]).agg(F.min(TIEBREAK).alias(TIEBREAK))
+    spread, w = halo_windows(with_position(once), KEY, "pos", 1, bucket_rows)
+    same = F.lit(True)
+    for price in ("open", "high", "low", "close"):
+        same = same & F.coalesce((F.col(price) == F.lag(price).over(w)) & ~F.isnan(price), F.lit(False))
+    return drop_halo(spread.withColumn("_same", same)).where("_same").select(TIEBREAK, KEY, TIME, "open", "high", "low", "close")

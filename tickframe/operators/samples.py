@@ -15,7 +15,6 @@ is cut across tasks rather than gathered into one.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -37,12 +36,9 @@ def indexed_feature_rows(quotes: DataFrame, bucket_rows: int = DEFAULT_BUCKET_RO
     The indicator windows already count feature rows inside each
     (symbol, bucket). A table with one row per bucket turns those counts into
     offsets: a prefix sum per symbol over its buckets. Its size is the number
-    of buckets, not of rows, and it is joined back. No second global sort is
-    needed. The feature rows feed both the counts and the join, so they are
-    persisted once instead of being computed twice.
+    of buckets, not of rows, and it is joined back.
     """
-    rows = (add_indicators(quote_series(quotes), bucket_rows, rank_features=True).where(F.col("_feature"))
-            .persist(StorageLevel.MEMORY_AND_DISK))
+    rows = add_indicators(quote_series(quotes), bucket_rows, rank_features=True).where(F.col("_feature"))
     counts = rows.groupBy(KEY, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
     by_bucket = Window.partitionBy(KEY).orderBy("_bucket")
     offsets = counts.select(

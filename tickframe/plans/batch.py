@@ -159,6 +159,11 @@ def quote_gaps(spark: SparkSession, base: str, min_seconds: int = 300) -> DataFr
     return qt.quote_gaps(_quotes(spark, base), min_seconds)
 
 
+def stale_quotes(spark: SparkSession, base: str) -> DataFrame:
+    """Quotes whose prices repeat the symbol's previous quote exactly."""
+    return qt.stale_quotes(_quotes(spark, base))
+
+
 def local_time_labels(spark: SparkSession, base: str, zone: str = NEW_YORK) -> DataFrame:
     return reports.local_time_labels(_quotes(spark, base), zone)
 
@@ -261,6 +266,11 @@ def forecast_metrics(spark: SparkSession, base: str) -> DataFrame:
     return met.forecast_metrics(read_table(spark, base, "forecasts"))
 
 
+def model_drift(spark: SparkSession, base: str) -> DataFrame:
+    """Holdout error of each symbol's latest forecasting run against the run before."""
+    return met.model_drift(read_table(spark, base, "forecasts"))
+
+
 def cv_summary(spark: SparkSession, base: str) -> DataFrame:
     return met.cv_summary(read_table(spark, base, "forecasts"))
 

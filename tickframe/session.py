@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -33,28 +37,28 @@ def build_session(master: str | None = None, app_name: str = "tickframe", shuffl
     return builder.getOrCreate()
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that all executors share, for checkpoints and job outputs.
 
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared folder the cluster names for checkpoints, or None when unset."""
-    directory = spark.sparkContext.getCheckpointDir()
-    if directory:
-        return directory
-    return spark.conf.get("spark.checkpoint.dir", None)
+    It is the session's checkpoint folder or the one in ``spark.checkpoint.dir``.
+    A session that runs in one local process may do without, and then gets a
+    temporary folder. On a cluster a missing setting is an error, since each
+    executor would write to its own disk.
+    """
+    context = spark.sparkContext
+    folder = context.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not folder:
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share, or give an output path")
+        folder = tempfile.mkdtemp(prefix="tickframe-shared-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder)
+    return folder
 
 
 def work_folder(spark: SparkSession, label: str) -> str:
-    """A new folder for one run's outputs and checkpoints.
-
-    It lives under the cluster's checkpoint folder, or under the SQL
-    warehouse when none is set; both are shared storage on a cluster.
-    """
-    import uuid
-
-    root = checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir")
-    return f"{root.rstrip('/')}/tickframe-{label}-{uuid.uuid4().hex}"
+    """A new folder for one run's outputs and checkpoints, inside :func:`shared_folder`."""
+    return f"{shared_folder(spark).rstrip('/')}/tickframe-{label}-{uuid.uuid4().hex}"
 
 
 _SHIPPED: set[str] = set()
@@ -68,7 +72,6 @@ def ship_package(spark: SparkSession) -> None:
     ``SparkContext.addPyFile``, which distributes it to every executor.
     """
     import os
-    import tempfile
     import zipfile
 
     import tickframe

@@ -21,7 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -29,7 +29,6 @@ from tickframe.operators.archive import archive_line
 from tickframe.operators.ingest import publish_quotes
 from tickframe.operators.messages import decode_messages, with_strictness
 from tickframe.operators.windows import WATERMARK_DELAY, WINDOW_SECONDS, windowed_average
-from tickframe.session import work_folder
 from tickframe.schema import TIME
 
 BatchSink = Callable[[DataFrame, int], None]
@@ -77,19 +76,22 @@ def start_window_feed(decoded: DataFrame, sink: BatchSink | str, checkpoint: str
     return _apply_trigger(writer, trigger).start()
 
 
-def await_first_stop(spark: SparkSession, queries: list[StreamingQuery]) -> None:
-    """Block until one query stops, then stop the others: the job lives as long as all of its parts."""
-    for query in queries:
-        if not query.isActive:
+def await_first_stop(queries: list[StreamingQuery], seconds: float = 1.0, drain: bool = False) -> None:
+    """Block until one of these queries stops, then stop the others; a failure is raised.
+
+    With ``drain``, a query that ends without failing lets the others finish.
+    Other queries of the session play no part.
+    """
+    while any(q.isActive for q in queries):
+        ended = [q for q in queries if not q.isActive]
+        if any(q.exception() for q in ended) or (ended and not drain):
             break
-    else:
-        spark.streams.awaitAnyTermination()
+        next(q for q in queries if q.isActive).awaitTermination(seconds)
     for query in queries:
         if query.isActive:
             query.stop()
     for query in queries:
         query.awaitTermination()
-    spark.streams.resetTerminated()
 
 
 def run_live_processing(messages: DataFrame, quote_table: str, window_sink: BatchSink | str, checkpoints: str,
@@ -105,11 +107,7 @@ def run_live_processing(messages: DataFrame, quote_table: str, window_sink: Batc
         start_quote_table(decoded, quote_table, f"{checkpoints}/quote_table", trigger),
         start_window_feed(decoded, window_sink, f"{checkpoints}/window_feed", trigger),
     ]
-    if trigger is None or "availableNow" in trigger or "once" in trigger:
-        for query in queries:
-            query.awaitTermination()
-    else:
-        await_first_stop(messages.sparkSession, queries)
+    await_first_stop(queries, drain=trigger is None or "availableNow" in trigger or "once" in trigger)
     return queries
 
 
