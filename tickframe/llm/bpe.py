@@ -19,7 +19,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql.types import BinaryType, StringType, StructField
 
-from tickframe.llm.common import Remembered, append_columns
+from tickframe.llm.common import Remembered, append_columns, held
 
 NO_RANK = 1 << 60
 
@@ -151,16 +151,9 @@ class Encoder:
         return b"".join(map(self.tokens.__getitem__, memoryview(ids).cast("I"))).decode("utf-8", "replace")
 
 
-_ENCODERS: dict[int, Encoder] = {}
-
-
 def encoder(spec: str) -> Encoder:
     """The worker's encoder for a vocabulary, kept between tasks."""
-    key = hash(spec)
-    if key not in _ENCODERS:
-        _ENCODERS.clear()
-        _ENCODERS[key] = Encoder(spec)
-    return _ENCODERS[key]
+    return held(("encoder", spec), lambda: Encoder(spec))
 
 
 def read_spec(path: str) -> str:

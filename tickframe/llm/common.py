@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Hashable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -60,6 +60,21 @@ class Remembered(dict):
         return value
 
 
+_HELD: dict[Hashable, object] = {}
+
+
+def held(name: Hashable, make: Callable):
+    """The Python worker's object of this name, kept between tasks.
+
+    A worker holds one at a time, so that the tables of one operator don't stay
+    in memory while the next one runs.
+    """
+    if name not in _HELD:
+        _HELD.clear()
+        _HELD[name] = make()
+    return _HELD[name]
+
+
 def settle(df: DataFrame) -> DataFrame:
     """Cut the lineage with a reliable checkpoint in the folder that all executors share."""
     shared_folder(df.sparkSession)

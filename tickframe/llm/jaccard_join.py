@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
-from tickframe.llm.common import Remembered, runs, settle, tiles
+from tickframe.llm.common import Remembered, held, runs, settle, tiles
 from tickframe.llm.components import LINKS, components, tile_links
 from tickframe.session import ship_package
 
@@ -88,7 +88,7 @@ def sketch_texts(docs: DataFrame, key: str, text: str, words: int) -> DataFrame:
                          StructField("bands", ArrayType(LongType()))])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingler = Shingler(words)
+        shingler = held(("shingles", words), lambda: Shingler(words))
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 part = batch.slice(start, 500)
@@ -216,7 +216,7 @@ def jaccard_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", wor
              .groupBy("group").agg(F.greatest(F.ceil(F.count("*") / PART_ROWS), F.ceil(F.sum("chars") / PART_CHARS)).alias("parts")))
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingler = Shingler(words)
+        shingler = held(("shingles", words), lambda: Shingler(words))
         for tile in runs(batches, ["group", "tile_a", "tile_b"]):
             part = tile["part"].to_numpy()
             sets = [shingler.shingles(t) for t in tile["text"].to_pylist()]

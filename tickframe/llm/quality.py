@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, DoubleType, StructField
 
-from tickframe.llm.common import Remembered, append_columns
+from tickframe.llm.common import Remembered, append_columns, held
 from tickframe.llm.training import fit_logistic
 
 BITS = 18
@@ -119,7 +119,7 @@ def learn_quality(sample: DataFrame) -> QualityModel:
 
 
 def _indicators():
-    features = Features()
+    features = held("indicators", Features)
     return lambda texts: [pa.array([features(t or "").tobytes() for t in texts.to_pylist()], pa.binary())]
 
 
@@ -128,8 +128,8 @@ def score_quality(docs: DataFrame, model: QualityModel, text: str = "text", scor
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def make():
-        features, held = Features(), shared.value
-        return lambda texts: [pa.array([held.margin(features(t or "")) for t in texts.to_pylist()], pa.float64())]
+        features, fitted = held("indicators", Features), shared.value
+        return lambda texts: [pa.array([fitted.margin(features(t or "")) for t in texts.to_pylist()], pa.float64())]
 
     scored = append_columns(docs, [text], [StructField(score, DoubleType())], make)
     return scored.withColumn(score, 1 / (1 + F.exp(-(F.col(score) * model.slope + model.intercept))))

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField
 
 from tickframe.llm.bpe import byte_alphabet, merge
-from tickframe.llm.common import Remembered, append_columns
+from tickframe.llm.common import Remembered, append_columns, held
 
 # Split pattern of the vocabulary; text between matches is dropped.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -121,16 +121,9 @@ class PrefixCounter:
         return " ".join(text.split(" ")[:kept])
 
 
-_COUNTERS: dict[int, PrefixCounter] = {}
-
-
 def counter(spec: str) -> PrefixCounter:
     """The worker's counter for a vocabulary, kept between tasks."""
-    key = hash(spec)
-    if key not in _COUNTERS:
-        _COUNTERS.clear()
-        _COUNTERS[key] = PrefixCounter(spec)
-    return _COUNTERS[key]
+    return held(("counter", spec), lambda: PrefixCounter(spec))
 
 
 def count_tokens(df: DataFrame, spec: str, text: str = "text", prefixes: bool = False) -> DataFrame:

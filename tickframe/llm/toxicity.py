@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
-from tickframe.llm.common import append_columns
+from tickframe.llm.common import append_columns, held
 from tickframe.llm.training import fit_logistic
 from tickframe.session import ship_package
 
@@ -128,7 +128,7 @@ def learn_lexicon(sample: DataFrame, exceptions: Sequence[str] = EXCEPTIONS, evi
 
 
 def _densities(lexicon: Lexicon):
-    automaton = lexicon.automaton()
+    automaton = held(("lexicon", *lexicon.weights.items(), *lexicon.exceptions), lexicon.automaton)
     return lambda texts: [pa.array([density(t, automaton) if t else 0.0 for t in texts.to_pylist()], pa.float64())]
 
 
