@@ -8,6 +8,8 @@ import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests.frames import assert_same_rows, spark_rows
 from tickframe.plans import batch, streams
@@ -87,6 +89,28 @@ def test_late_rows_follow_the_watermark(spark, scratch):
     assert spark.read.parquet(f"{work}/quotes").count() == 4
 
 
+def test_topic_job_runs_on_until_a_query_fails(spark, scratch, monkeypatch):
+    base, work = os.path.join(scratch, "topic-job"), os.path.join(scratch, "topic-work")
+    write_topic_files(os.path.join(base, "messages.parquet"), [[quote(10, 10.0)], [quote(20, 30.0)]])
+    # No broker here: the topic's records come from files.
+    monkeypatch.setattr(live, "kafka_stream", lambda spark, servers, topic, offsets: stream_table(
+        spark, base, topic, max_files_per_trigger=1))
+    finished = live.start_quote_table(live.decode_messages(stream_table(spark, base, "messages")), f"{work}/other",
+                                      f"{work}/other-checkpoint")
+    finished.awaitTermination()
+    write = live.batch_folder_sink(f"{work}/updates")
+
+    def sink(batch, batch_id):
+        if batch_id == 1:
+            raise OSError("disk full")
+        write(batch, batch_id)
+
+    with pytest.raises(StreamingQueryException, match="disk full"):
+        live.run_live_topic(spark, "broker:9092", "messages", f"{work}/quotes", sink, f"{work}/checkpoints", "earliest")
+    assert not spark.streams.active
+    assert [u.moving_avg for u in spark.read.parquet(f"{work}/updates").collect()] == [10.0]
+
+
 def test_stream_publisher_equals_batch(spark, sf_tiny, scratch):
     actual = streams.stream_publish_quotes(spark, sf_tiny, work=os.path.join(scratch, "pub"))
     assert_same_rows(spark_rows(actual), spark_rows(batch.publish_quotes(spark, sf_tiny)), "publisher")

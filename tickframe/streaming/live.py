@@ -7,6 +7,7 @@
 * :func:`run_live_processing`: both of them from one decoded stream. They
   run as two queries with their own checkpoints, so each recovers on its
   own, and the job ends when either stops.
+* :func:`run_live_topic`: the same job on a broker's topic, until stopped.
 * :func:`start_archiver`: a replay of the topic into the JSON-lines archive,
   with undecodable records quarantined.
 * :func:`start_publisher`: poll responses turned into quote messages on a sink.
@@ -21,7 +22,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -30,6 +31,7 @@ from tickframe.operators.ingest import publish_quotes
 from tickframe.operators.messages import decode_messages, with_strictness
 from tickframe.operators.windows import WATERMARK_DELAY, WINDOW_SECONDS, windowed_average
 from tickframe.schema import TIME
+from tickframe.sources.kafka import kafka_stream
 
 BatchSink = Callable[[DataFrame, int], None]
 
@@ -82,14 +84,16 @@ def await_first_stop(queries: list[StreamingQuery], seconds: float = 1.0, drain:
     With ``drain``, a query that ends without failing lets the others finish.
     Other queries of the session play no part.
     """
-    while any(q.isActive for q in queries):
-        ended = [q for q in queries if not q.isActive]
-        if any(q.exception() for q in ended) or (ended and not drain):
-            break
-        next(q for q in queries if q.isActive).awaitTermination(seconds)
-    for query in queries:
-        if query.isActive:
-            query.stop()
+    try:
+        while active := [q for q in queries if q.isActive]:
+            ended = [q for q in queries if q not in active]
+            if any(q.exception() for q in ended) or (ended and not drain):
+                break
+            active[0].awaitTermination(seconds)  # raises its failure
+    finally:
+        for query in queries:
+            if query.isActive:
+                query.stop()
     for query in queries:
         query.awaitTermination()
 
@@ -111,6 +115,17 @@ def run_live_processing(messages: DataFrame, quote_table: str, window_sink: Batc
     return queries
 
 
+def run_live_topic(spark: SparkSession, servers: str, topic: str, quote_table: str, window_sink: BatchSink | str,
+                   checkpoints: str, starting_offsets: str = "latest", trigger: dict | None = None) -> list[StreamingQuery]:
+    """Run the live job on a broker's topic until one of its queries stops or fails.
+
+    Each micro-batch starts as soon as the one before it ends, unless
+    ``trigger`` says otherwise. A restarted job resumes from ``checkpoints``.
+    """
+    return run_live_processing(kafka_stream(spark, servers, topic, starting_offsets), quote_table, window_sink, checkpoints,
+                               trigger or {"processingTime": "0 seconds"})
+
+
 def latest_windows(updates: DataFrame) -> DataFrame:
     """Final value of each window in an update feed: the one of its latest batch."""
     last = updates.groupBy("window_start", "symbol").agg(
