@@ -130,6 +130,17 @@ def test_search_finds_true_neighbours(spark):
     assert hits >= 0.9 * len(found) and found.groupby("query_id").size().eq(10).all()
 
 
+def test_search_fills_all_ranks(spark):
+    rng = np.random.default_rng(3)
+    rows = [(i, rng.normal(size=24).tolist()) for i in range(600)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = nearest_vectors(df, df.where("vec_id % 5 = 0"), recall=0.5).toPandas()
+    assert found.groupby("query_id")["rank"].apply(sorted).map(lambda r: r == list(range(1, 11))).sum() == 120
+    assert not found.duplicated(["query_id", "vec_id"]).any() and (found.query_id != found.vec_id).all()
+    few = nearest_vectors(df.where("vec_id < 7"), df.where("vec_id < 7")).toPandas()
+    assert few.groupby("query_id").size().tolist() == [6] * 7
+
+
 def test_toxicity_on_unseen_texts(spark):
     pick = random.Random(1)
     words = [f"word{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(300)]

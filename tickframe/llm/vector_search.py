@@ -4,6 +4,8 @@ Vectors are grouped into lists around centroids and rotated at random. A query
 scans its nearest lists. It adds up squared distances in blocks of columns, and
 after each block a hypothesis test on the partial distance abandons candidates
 that are too far. Survivors get their exact distance on the original vectors.
+A query that is left with too few neighbours is searched again without the test,
+in as many lists as it takes.
 """
 
 from __future__ import annotations
@@ -74,6 +76,7 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 10, key: st
                     sample: int = 8_000, recall: float = 0.97, part_rows: int = 20_000) -> DataFrame:
     """The ``k`` nearest vectors found for each query: ``query_id, rank, key, score``.
 
+    A query has fewer than ``k`` rows only if there are fewer other vectors.
     ``score`` is the Euclidean distance in double precision; ties go to the
     smaller key, and a query never finds its own key. Centroids, and the number
     of lists to probe, come from at most ``sample`` vectors; every vector is
@@ -108,14 +111,10 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 10, key: st
         return compute
 
     indexed = settle(append_columns(candidates, ["v"], [StructField("list", IntegerType())], assign))
-    parts = indexed.groupBy("list").agg(F.ceil(F.count("*") / part_rows).cast("int").alias("parts"))
-    asked = append_columns(pick(queries).where(F.size("v") == size), ["v"],
-                           [StructField("lists", ArrayType(IntegerType())), StructField("limit", DoubleType())], probe)
-    asked = (asked.select("id", "v", "limit", F.explode("lists").alias("list")).join(parts, "list")
-             .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))))
+    sizes = indexed.groupBy("list").count()
+    parts = sizes.select("list", F.ceil(F.col("count") / part_rows).cast("int").alias("parts"))
     stored = indexed.join(parts, "list").withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"))
     columns = ["list", "part", "id", "v"]
-    together = stored.select(*columns, F.lit(None).cast("double").alias("limit")).union(asked.select(*columns, "limit"))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in runs(batches, ["list", "part"]):
@@ -134,7 +133,34 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 10, key: st
             if found:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], names=schema.names)
 
-    near = together.repartition("list", "part").sortWithinPartitions("list", "part").mapInArrow(search, schema)
-    order = Window.partitionBy("query_id").orderBy("score", "id")
-    return (near.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    def ranked(asked: DataFrame) -> DataFrame:
+        """The best ``k`` rows of each query within its ``lists`` and ``limit``."""
+        spread = (asked.select("id", "v", "limit", F.explode("lists").alias("list")).join(parts, "list")
+                  .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))))
+        together = stored.select(*columns, F.lit(None).cast("double").alias("limit")).union(spread.select(*columns, "limit"))
+        near = together.repartition("list", "part").sortWithinPartitions("list", "part").mapInArrow(search, schema)
+        order = Window.partitionBy("query_id").orderBy("score", "id")
+        return near.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+
+    asked = settle(append_columns(pick(queries).where(F.size("v") == size), ["v"],
+                                  [StructField("lists", ArrayType(IntegerType())), StructField("limit", DoubleType())], probe))
+    found = settle(ranked(asked))
+    full = found.where(F.col("rank") == k).select(F.col("query_id").alias("id"))
+    short = asked.join(full, "id", "left_anti").select("id", "v")
+    own = indexed.join(short.select("id").distinct(), "id", "left_semi").groupBy("id").agg(F.count("*").alias("own"))
+    held = np.zeros(len(centres), dtype=np.int64)
+    for row in sizes.collect():  # one row per list
+        held[row["list"]] = row["count"]
+
+    def widen():
+        def compute(column: pa.Array, own: pa.Array) -> list[pa.Array]:
+            lists = np.argsort(squared(matrix(column), centres), axis=1).astype(np.int32)
+            # Lists up to the one that completes k vectors besides the query's own, or all of them.
+            needed = (held[lists].cumsum(1) < k + own.to_numpy()[:, None]).sum(1) + 1
+            return [pa.array([row[:max(probes, n)] for row, n in zip(lists, needed)], pa.list_(pa.int32()))]
+        return compute
+
+    short = short.join(own, "id", "left").select("id", "v", F.coalesce("own", F.lit(0)).alias("own"), F.lit(float("inf")).alias("limit"))
+    again = ranked(append_columns(short, ["v", "own"], [StructField("lists", ArrayType(IntegerType()))], widen))
+    return (found.join(full.withColumnRenamed("id", "query_id"), "query_id", "left_semi").unionByName(again)
             .select("query_id", "rank", F.col("id").alias(key), "score"))
