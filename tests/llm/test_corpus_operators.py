@@ -185,6 +185,14 @@ def test_personal_data_is_found_and_masked(spark):
     assert (masked[99], masked[100], masked[101]) == (None, "", filler)
 
 
+def test_overlapping_personal_data_is_masked_whole(spark):
+    # Addresses and numbers are made up for the test.
+    texts = {"to anna+20250112@mail.com now": "to <email> now", "john@10.0.0.1": "<email>", "a@b.com +1 555 555 1234": "<email> <phone>",
+             "at +1 10.20.30.40 or": "at <phone> or"}
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    assert [r.text for r in personal_data.mask_personal_data(docs, None).collect()] == list(texts.values())
+
+
 def test_new_columns_replace_old_ones(spark):
     docs = spark.createDataFrame([("a b", "old", None)], "text string, n_tokens string, other string")
     assert count_tokens(docs, read_spec(spec("word_bpe_49k.json"))).first().asDict() == {"text": "a b", "n_tokens": 2, "other": None}

@@ -232,18 +232,34 @@ def find_personal_data(docs: DataFrame, weights: Weights | None, text: str = "te
     return append_columns(docs, [text], [StructField("base_spans", SPANS), StructField("spans", SPANS)], make)
 
 
+def merged(spans: list[dict]) -> list[Span]:
+    """Unions of overlapping spans, in text order; each takes the kind of its longest span."""
+    unions: list[Span] = []
+    longest = 0
+    for span in sorted(spans, key=lambda s: (s["start"], -s["end"])):
+        kind, start, end = span["kind"], span["start"], span["end"]
+        if unions and start < unions[-1][2]:
+            named, first, last = unions[-1]
+            unions[-1] = (kind if end - start > longest else named, first, max(last, end))
+            longest = max(longest, end - start)
+        else:
+            unions.append((kind, start, end))
+            longest = end - start
+    return unions
+
+
 def mask_personal_data(docs: DataFrame, weights: Weights | None, text: str = "text") -> DataFrame:
-    """Replace the personal data in each text by its kind in angle brackets; NULL texts stay NULL."""
+    """Replace the personal data in each text by its kind in angle brackets; NULL texts stay NULL.
+
+    Spans that overlap are replaced as one, so that no part of them stays.
+    """
     names = docs.columns
     found = find_personal_data(docs, weights, text)
 
     def make():
         def mask(value: str | None, spans: list[dict]) -> str | None:
-            end = len(value) if value else 0
-            for span in sorted(spans, key=lambda s: -s["start"]):
-                if span["end"] <= end:
-                    value = f"{value[:span['start']]}<{span['kind']}>{value[span['end']:]}"
-                    end = span["start"]
+            for kind, start, end in reversed(merged(spans)):
+                value = f"{value[:start]}<{kind}>{value[end:]}"
             return value
         return lambda texts, spans: [pa.array(list(map(mask, texts.to_pylist(), spans.to_pylist())), pa.string())]
 
