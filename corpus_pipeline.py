@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickframe.llm import jobs
+from tickframe.llm.common import settle
 from tickframe.llm.jaccard_join import jaccard_groups
 from tickframe.llm.packing import cut_pieces, pack_pieces
 from tickframe.llm.personal_data import learn_personal_data, mask_personal_data
@@ -34,9 +35,15 @@ def drop_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies."""
-    first = jaccard_groups(docs).where("doc_id = class_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").select(*docs.columns)
+    """The document with the smallest id of each group of near copies, or one without an id if none has any."""
+    if docs.where("doc_id IS NULL").isEmpty():
+        first = jaccard_groups(docs).where("doc_id = class_id").select("doc_id")
+        return docs.join(first, "doc_id", "left_semi").select(*docs.columns)
+    rows = settle(docs.withColumn("_row", F.monotonically_increasing_id()))
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    first = (rows.select("doc_id", "_row").join(jaccard_groups(rows, "_row"), "_row")
+             .groupBy("class_id").agg(F.min_by("_row", order).alias("_row")))
+    return rows.join(first, "_row", "left_semi").select(*docs.columns)
 
 
 def mask_private(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

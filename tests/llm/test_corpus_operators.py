@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from tickframe.llm import packing, personal_data, quality, toxicity
 from tickframe.llm.bpe import Encoder, merge, merge_long, read_spec, token_list
 from tickframe.llm.jaccard_join import jaccard_groups
@@ -101,6 +102,18 @@ def test_near_copies_equal_brute_force(spark):
     assert got == {i: (label[i], len(links[i])) for i in range(len(sets))}
 
 
+def test_near_copies_without_an_id(spark):
+    text = lambda name: " ".join(f"{name}{i}" for i in range(60))
+    rows = [(None, text("a")), (2, text("a")), (3, text("a")), (4, text("a") + " more"), (None, text("b")), (None, text("b") + " more"),
+            (7, text("c")), (None, text("d")), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = [(r.doc_id, r.class_id, r.n_links) for r in jaccard_groups(docs).collect()]
+    assert sorted(got, key=str) == sorted([(None, 2, 3), (2, 2, 3), (3, 2, 3), (4, 2, 3), (None, None, 1), (None, None, 1),
+                                           (7, 7, 0), (None, None, 0), (None, None, 0)], key=str)
+    kept = [(r.doc_id, (r.text or "")[:2]) for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()]
+    assert sorted(kept, key=str) == sorted([(2, "a0"), (7, "c0"), (None, "b0"), (None, "d0"), (None, "")], key=str)
+
+
 def vectors(spark):
     rng = np.random.default_rng(0)
     centres = rng.normal(size=(40, 24))

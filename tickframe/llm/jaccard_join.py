@@ -179,8 +179,14 @@ def jaccard_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", wor
     ``threshold``. ``n_links`` counts a text's links, copies included, and
     ``class_id`` is the smallest ``key`` that links lead to, the text's own
     included. NULL texts and texts without words link with nothing. ``key`` is an
-    integer that no two rows share.
+    integer that no two rows share. Rows without a key link like the others, and
+    a group in which no row has one gets a NULL ``class_id``.
     """
+    if not docs.where(F.col(key).isNull()).isEmpty():
+        rows = settle(docs.select(F.col(key).cast("long").alias(key), F.col(text).alias("_text"), F.monotonically_increasing_id().alias("_row")))
+        groups = rows.select(key, "_row").join(jaccard_groups(rows, "_row", "_text", words, threshold, tolerance), "_row")
+        smallest = groups.groupBy("class_id").agg(F.min(key).alias("_first"))
+        return groups.join(smallest, "class_id").select(key, F.col("_first").alias("class_id"), "n_links")
     signed = settle(sketch_texts(docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text")), "id", "text", words))
     classes = settle(signed.where(F.col("print").isNotNull()).groupBy("print")
                      .agg(F.min(F.struct("id", "sketch", "bands")).alias("first"), F.count("*").alias("copies"))
