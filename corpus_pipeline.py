@@ -2,7 +2,8 @@
 
 ``STAGES`` lists the steps in order. Each takes the documents that the step
 before it kept and returns documents with the same columns; the last one returns
-the place of every piece in the sequences. ``run`` applies them to a folder's
+the token ids of every piece and its place in the sequences, which
+``packing.sequences`` puts together. ``run`` applies the steps to a folder's
 ``documents`` table and stores each result for the next step.
 """
 
@@ -53,8 +54,8 @@ def mask_private(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place of every document's pieces in sequences of 1,024 tokens."""
-    return pack_pieces(cut_pieces(docs, jobs.vocabulary("byte_bpe_50k.json"), end_id=2))
+    """Token ids of every document's pieces, and their place in sequences of 1,024 tokens."""
+    return pack_pieces(cut_pieces(docs, jobs.vocabulary("byte_bpe_50k.json"), end_id=2, keep_ids=True))
 
 
 STAGES = [

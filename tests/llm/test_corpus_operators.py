@@ -75,6 +75,15 @@ def test_packing_fills_sequences_without_gaps(spark):
     assert packing.pack_pieces(pieces.limit(0), 256).count() == 0
 
 
+def test_packed_corpus_holds_its_tokens(spark):
+    texts = {1: "a short text", 2: "many words " * 900, 3: None}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    packed = corpus_pipeline.pack(spark, docs, "").toPandas().sort_values(["doc_id", "piece"])
+    own = Encoder(read_spec(spec("byte_bpe_50k.json")))
+    end = (2).to_bytes(4, "little")
+    assert packed.groupby("doc_id").piece_ids.apply(b"".join).to_dict() == {k: own.encode(t or "") + end for k, t in texts.items()}
+
+
 def test_shards_have_equal_bytes(spark):
     rows = [(i, "x" * (i * 31 % 500)) for i in range(900)] + [(1000 + i, "copy of a text" * 9) for i in range(450)] + [(5000, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
