@@ -11,14 +11,26 @@ from pyspark.sql.types import StructField, StructType
 
 from tickframe.session import shared_folder, ship_package
 
+# Rows that are turned into Python objects at a time.
+SLICE = 256
+
+
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores in front until no column of ``df`` has it."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = "_" + name
+    return name
+
 
 def append_columns(df: DataFrame, inputs: Sequence[str], fields: Sequence[StructField],
                    make: Callable[[], Callable[..., list[pa.Array]]]) -> DataFrame:
     """Add columns computed from Arrow batches; every other column passes through.
 
     ``make`` runs once per task and returns a function from the input columns
-    of a batch to one array per field. An existing column with the name of a
-    new field is replaced.
+    of some rows to one array per field. It gets few rows at a time, so that their
+    Python objects stay small. An existing column with the name of a new field is
+    replaced.
     """
     ship_package(df.sparkSession)
     rest = df.drop(*[f.name for f in fields if f.name not in inputs])
@@ -28,9 +40,10 @@ def append_columns(df: DataFrame, inputs: Sequence[str], fields: Sequence[Struct
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = make()
         for batch in batches:
-            if batch.num_rows:
-                made = compute(*(batch.column(c) for c in inputs))
-                yield pa.RecordBatch.from_arrays([batch.column(c) for c in names] + made,
+            for start in range(0, batch.num_rows, SLICE):
+                part = batch.slice(start, SLICE)
+                made = compute(*(part.column(c) for c in inputs))
+                yield pa.RecordBatch.from_arrays([part.column(c) for c in names] + made,
                                                  names=names + [f.name for f in fields])
 
     return rest.mapInArrow(run, schema)

@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickframe.llm.bpe import encode_texts, read_spec
+from tickframe.llm.fill_middle import fill_in_middle, restored
+from tickframe.llm.hard_negatives import hard_negatives
 from tickframe.llm.jaccard_join import jaccard_groups
 from tickframe.llm.near_vectors import near_vectors
 from tickframe.llm.packing import cut_pieces, pack_pieces
@@ -116,3 +118,23 @@ def search_vectors(spark: SparkSession, base: str, every: int = 100) -> DataFram
     """Ten nearest neighbours of each vector whose id is divisible by ``every``, among all vectors."""
     vectors = read_table(spark, base, "embeddings")
     return nearest_vectors(vectors, vectors.where(F.col("vec_id") % every == 0))
+
+
+def rearrange_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Fill-in-the-middle form of every document, cut at line ends, with digests of it and of the text rebuilt from it."""
+    docs = read_table(spark, base, "documents").select("doc_id", "text")
+    digest = lambda column: F.sha2(column.cast("binary"), 256)
+    return fill_in_middle(docs).select(
+        "doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars",
+        digest(F.col("infilled")).alias("output_sha256"), digest(restored("infilled", "form")).alias("restored_sha256"))
+
+
+def mine_hard_negatives(spark: SparkSession, base: str, every: int = 100) -> DataFrame:
+    """Ten hard negatives for each of five positives of every anchor, a vector whose id is divisible by ``every``.
+
+    Vectors whose id is divisible by seven move on to the next of ten labels, so that
+    some close vectors differ in label.
+    """
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = read_table(spark, base, "embeddings").withColumn("label", moved)
+    return hard_negatives(vectors, F.col("vec_id") % every == 0)
