@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
+import ctypes
+import gc
 from collections.abc import Callable, Hashable, Iterator, Sequence
 
 import pyarrow as pa
@@ -52,19 +55,24 @@ def append_columns(df: DataFrame, inputs: Sequence[str], fields: Sequence[Struct
 class Remembered(dict):
     """Results of ``make`` by argument, for arguments that recur.
 
-    It holds two generations of at most ``limit`` results each. When the young
-    one is full it becomes the old one, whose results move back when used.
+    A result is stored when its argument comes a second time; one byte per hash
+    tells which came before. It holds two generations of at most ``limit`` results
+    each. When the young one is full it becomes the old one, whose results move
+    back when used.
     """
 
     def __init__(self, make: Callable, limit: int) -> None:
         super().__init__()
         self.make, self.limit, self.old = make, limit, {}
+        self.seen = bytearray(1 << 22)
 
     def __missing__(self, key):
         value = self.old.get(key)
         if value is None:
             value = self.make(key)
-            if len(key) > 64:
+            mark = hash(key) & 0x3FFFFF
+            if not self.seen[mark] or len(key) > 64:
+                self.seen[mark] = 1
                 return value
         if len(self) >= self.limit:
             self.old = self.copy()
@@ -83,11 +91,31 @@ def held(name: Hashable, make: Callable):
     in memory while the next one runs.
     """
     if name not in _HELD:
-        _HELD.clear()
+        if _HELD:
+            _HELD.clear()
+            release_memory()
         _HELD[name] = make()
     return _HELD[name]
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system, which allocators otherwise keep for this worker."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    with contextlib.suppress(AttributeError):  # only the GNU C library has it
+        ctypes.CDLL(None).malloc_trim(0)
+
+
+def hashed_sample(df: DataFrame, column: str, rows: int) -> DataFrame:
+    """Distinct values of ``column``: the ``rows`` with the smallest hashes, the same ones on every run.
+
+    Hashes are compared first, so that no task sends more than a few values on.
+    """
+    mark = F.xxhash64(column)
+    last = df.select(mark.alias("h")).distinct().orderBy("h").limit(rows).agg(F.max("h")).first()[0]
+    return df.where(mark <= F.lit(last)).select(column).distinct().orderBy(F.xxhash64(column), column)
+
+
 def settle(df: DataFrame) -> DataFrame:
     """Cut the lineage with a reliable checkpoint in the folder that all executors share."""
     shared_folder(df.sparkSession)

@@ -12,6 +12,7 @@ from tickframe.llm.fill_middle import fill_in_middle, restored
 from tickframe.llm.hard_negatives import hard_negatives
 from tickframe.llm.jaccard_join import jaccard_groups
 from tickframe.llm.near_vectors import near_vectors
+from tickframe.llm.page_text import extract_page_text, learn_page_text
 from tickframe.llm.packing import cut_pieces, pack_pieces
 from tickframe.llm.personal_data import KINDS, find_personal_data, learn_personal_data
 from tickframe.llm.quality import QualityModel, learn_quality, score_quality
@@ -138,3 +139,9 @@ def mine_hard_negatives(spark: SparkSession, base: str, every: int = 100) -> Dat
     moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
     vectors = read_table(spark, base, "embeddings").withColumn("label", moved)
     return hard_negatives(vectors, F.col("vec_id") % every == 0)
+
+
+def extract_pages(spark: SparkSession, base: str) -> DataFrame:
+    """Main text of every page, and its length."""
+    found = extract_page_text(read_table(spark, base, "pages"), learn_page_text())
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))

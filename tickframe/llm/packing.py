@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, IntegerType, LongType, StructField, StructType
 
 from tickframe.llm.bpe import encoder
-from tickframe.llm.common import append_columns, positions, settle
+from tickframe.llm.common import SLICE, append_columns, positions, settle
 from tickframe.session import ship_package
 
 
@@ -42,7 +42,7 @@ def cut_pieces(docs: DataFrame, spec: str, end_id: int, capacity: int = 1024, ke
 
     def run(batches):
         bpe = encoder(shared.value)
-        for batch in batches:
+        for batch in (b.slice(i, SLICE) for b in batches for i in range(0, b.num_rows, SLICE)):
             owner, piece, start, length, check, kept = [], [], [], [], [], []
             for row, value in enumerate(batch.column(1).to_pylist()):
                 ids = (bpe.encode(value) if value else b"") + end

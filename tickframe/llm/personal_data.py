@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
-from tickframe.llm.common import append_columns
+from tickframe.llm.common import append_columns, hashed_sample
 from tickframe.llm.tagger import Weights, best_tags, train_tagger
 
 Span = tuple[str, int, int]
@@ -50,6 +50,11 @@ def luhn(digits: str) -> bool:
     return (sum(values[::2]) + sum(sum(divmod(2 * v, 10)) for v in values[1::2])) % 10 == 0
 
 
+def is_address(parts: list[str]) -> bool:
+    """Whether all parts are numbers up to 255; leading zeros don't count."""
+    return all(len(part := p.lstrip("0")) <= 3 and int(part or 0) <= 255 for p in parts)
+
+
 def is_card(text: str) -> bool:
     digits = re.sub(r"[^0-9]", "", text)
     return 16 <= len(digits) <= 19 and luhn(digits)
@@ -75,7 +80,7 @@ def emails(text: str) -> Iterator[tuple[int, int]]:
 def base_spans(text: str) -> list[Span]:
     """Leftmost, non-overlapping matches of each kind that pass the kind's test."""
     spans: list[Span] = [("email", a, b) for a, b in emails(text)] if "@" in text else []
-    spans += [("ip", *m.span()) for m in IP.finditer(text) if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m.group().split("."))]
+    spans += [("ip", *m.span()) for m in IP.finditer(text) if is_address(m.group().split("."))]
     spans += [("card", *m.span()) for m in CARD.finditer(text) if m.end() - m.start() >= 16 and is_card(m.group())]
     return spans + ([("phone", *m.span()) for m in PHONE.finditer(text) if is_phone(m.group())] if "+" in text else [])
 
@@ -112,7 +117,9 @@ def windows(text: str) -> list[int]:
 
 
 def reworded(value: str, kind: str, pick: random.Random) -> str:
-    """A span as people also write it: a phone number without its prefix, an address with a spelled-out at-sign."""
+    """A span as people also write it: a phone number without its prefix, an address with a spelled-out sign."""
+    if kind == "ip" and pick.random() < 0.4:
+        return value.replace(".", pick.choice(["[.]", "(.)", "[.]"]))
     if kind == "phone" and "(" in value and pick.random() < 0.4:
         return value[value.index("("):]
     if kind == "email" and pick.random() < 0.3:
@@ -149,13 +156,15 @@ def labelled_windows(texts: list[str], seed: int = 9) -> tuple[np.ndarray, np.nd
     return (np.array(xs, dtype=np.int64).reshape(-1, WINDOW).T, np.array(ys, dtype=np.int64).reshape(-1, WINDOW).T)
 
 
-def learn_personal_data(docs: DataFrame, text: str = "text", rows: int = 1_500, most: int = 2_500) -> Weights | None:
+def learn_personal_data(docs: DataFrame, text: str = "text", rows: int = 1_500, most: int = 2_500, longest: int = 20_000) -> Weights | None:
     """Tagger trained on at most ``most`` windows from ``rows`` texts that hold an at-sign or a long number.
 
-    Without such texts there is nothing to learn, and the result is None.
+    Texts of ``longest`` characters or more are left out of the training sample,
+    which bounds its size. Without usable texts there is nothing to learn, and the
+    result is None.
     """
-    holding = docs.where(F.col(text).rlike(r"@|[0-9]{2}") & (F.length(text) < 20_000)).select(F.col(text).alias("text"))
-    texts = [r["text"] for r in holding.orderBy(F.xxhash64("text")).limit(rows).collect()]
+    holding = docs.where((F.length(text) < longest) & F.col(text).rlike(r"@|[0-9]{2}")).select(F.col(text).alias("text"))
+    texts = [r["text"] for r in hashed_sample(holding, "text", rows).collect()]
     x, y = labelled_windows(texts)
     chosen = np.random.default_rng(2).permutation(x.shape[1])[:most]
     return train_tagger(x[:, chosen], y[:, chosen], OTHER + 1, 1 + 2 * len(KINDS)) if y.any() else None
@@ -205,39 +214,42 @@ def plausible(kind: str, value: str) -> bool:
     """Whether a tagged span can be what its tag says."""
     digits = sum(c.isdigit() for c in value)
     return {"card": lambda: is_card(value), "phone": lambda: 8 <= digits <= 15 and value[:1] in "(+0123456789" and value[-1:].isdigit() and not value.isdigit(),
-            "ip": lambda: False, "email": lambda: bool(re.fullmatch(r"[\w.%+-]+ ?[(\[]at[)\]] ?[\w-]+(\.[\w-]+)+", value))}[kind]()
+            "ip": lambda: bool(re.fullmatch(r"[0-9]+([(\[]\.[)\]][0-9]+){3}", value)) and is_address(re.findall("[0-9]+", value)), "email": lambda: bool(re.fullmatch(r"[\w.%+-]+ ?[(\[]at[)\]] ?[\w-]+(\.[\w-]+)+", value))}[kind]()
+
+
+def all_spans(texts: list[str], weights: Weights | None) -> tuple[list[list[Span]], list[list[Span]]]:
+    """Base spans of each text, and those together with the tagger's, by kind and start."""
+    base = [base_spans(t) for t in texts]
+    every = [list(b) for b in base]
+    if weights is not None:
+        for t, b, spans, extra in zip(texts, base, every, tagged_spans(texts, weights)):
+            spans += [(k, s, e) for k, s, e in extra if plausible(k, t[s:e]) and not any(s < y and x < e for _, x, y in b)]
+    order = lambda span: (KINDS.index(span[0]), span[1])
+    return [sorted(spans, key=order) for spans in base], [sorted(spans, key=order) for spans in every]
 
 
 def find_personal_data(docs: DataFrame, weights: Weights | None, text: str = "text") -> DataFrame:
     """Add ``base_spans`` and ``spans``: arrays of ``kind, start, end`` in code points, by kind and start.
 
     ``spans`` holds the base spans and those that the tagger adds where no base
-    span lies. NULL and empty texts have none.
+    span lies. NULL and empty texts have none. Columns named like the new ones are
+    replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(weights)
-    order = lambda spans: [{"kind": k, "start": a, "end": b} for k, a, b in sorted(spans, key=lambda s: (KINDS.index(s[0]), s[1]))]
     kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
+    rows = lambda found: pa.array([[{"kind": k, "start": a, "end": b} for k, a, b in spans] for spans in found], kind)
 
     def make():
-        def compute(column: pa.Array) -> list[pa.Array]:
-            texts = [t or "" for t in column.to_pylist()]
-            base = [base_spans(t) for t in texts]
-            every = [list(b) for b in base]
-            if shared.value is not None:
-                for t, b, spans, extra in zip(texts, base, every, tagged_spans(texts, shared.value)):
-                    spans += [(k, s, e) for k, s, e in extra if plausible(k, t[s:e]) and not any(s < y and x < e for _, x, y in b)]
-            return [pa.array([order(s) for s in base], kind), pa.array([order(s) for s in every], kind)]
-        return compute
+        return lambda texts: list(map(rows, all_spans([t or "" for t in texts.to_pylist()], shared.value)))
 
     return append_columns(docs, [text], [StructField("base_spans", SPANS), StructField("spans", SPANS)], make)
 
 
-def merged(spans: list[dict]) -> list[Span]:
+def merged(spans: list[Span]) -> list[Span]:
     """Unions of overlapping spans, in text order; each takes the kind of its longest span."""
     unions: list[Span] = []
     longest = 0
-    for span in sorted(spans, key=lambda s: (s["start"], -s["end"])):
-        kind, start, end = span["kind"], span["start"], span["end"]
+    for kind, start, end in sorted(spans, key=lambda s: (s[1], -s[2])):
         if unions and start < unions[-1][2]:
             named, first, last = unions[-1]
             unions[-1] = (kind if end - start > longest else named, first, max(last, end))
@@ -251,16 +263,20 @@ def merged(spans: list[dict]) -> list[Span]:
 def mask_personal_data(docs: DataFrame, weights: Weights | None, text: str = "text") -> DataFrame:
     """Replace the personal data in each text by its kind in angle brackets; NULL texts stay NULL.
 
-    Spans that overlap are replaced as one, so that no part of them stays.
+    Spans that overlap are replaced as one, so that no part of them stays. All other
+    columns stay as they are.
     """
-    names = docs.columns
-    found = find_personal_data(docs, weights, text)
+    shared = docs.sparkSession.sparkContext.broadcast(weights)
+
+    def mask(value: str | None, spans: list[Span]) -> str | None:
+        for kind, start, end in reversed(merged(spans)):
+            value = f"{value[:start]}<{kind}>{value[end:]}"
+        return value
 
     def make():
-        def mask(value: str | None, spans: list[dict]) -> str | None:
-            for kind, start, end in reversed(merged(spans)):
-                value = f"{value[:start]}<{kind}>{value[end:]}"
-            return value
-        return lambda texts, spans: [pa.array(list(map(mask, texts.to_pylist(), spans.to_pylist())), pa.string())]
+        def compute(column: pa.Array) -> list[pa.Array]:
+            texts = column.to_pylist()
+            return [pa.array(map(mask, texts, all_spans([t or "" for t in texts], shared.value)[1]), pa.string())]
+        return compute
 
-    return append_columns(found, [text, "spans"], [StructField(text, StringType())], make).select(*names)
+    return append_columns(docs, [text], [StructField(text, StringType())], make).select(*docs.columns)
