@@ -218,3 +218,17 @@ def test_overlapping_personal_data_is_masked_whole(spark):
 def test_new_columns_replace_old_ones(spark):
     docs = spark.createDataFrame([("a b", "old", None)], "text string, n_tokens string, other string")
     assert count_tokens(docs, read_spec(spec("word_bpe_49k.json"))).first().asDict() == {"text": "a b", "n_tokens": 2, "other": None}
+
+
+def test_vectors_of_another_length_do_not_hide_the_rest(spark):
+    rows = [(0, [1.0, 0.0, 0.0])] + [(i, [1.0, 2.0]) for i in range(1, 6)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    assert {r.vec_id: r.n_links for r in near_vectors(df).collect()} == {0: 0} | dict.fromkeys(range(1, 6), 4)
+    found = nearest_vectors(df, df).collect()
+    assert sorted((r.query_id, r.vec_id) for r in found) == [(a, b) for a in range(1, 6) for b in range(1, 6) if a != b]
+
+
+def test_long_numbers_are_no_addresses():
+    # Made-up addresses, one of them padded with thousands of zeros.
+    assert personal_data.base_spans("0" * 5000 + ".1.1.1") == [("ip", 0, 5006)]
+    assert personal_data.base_spans("9" * 5000 + ".1.1.1") == []

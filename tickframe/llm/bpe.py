@@ -1,10 +1,11 @@
 """Byte-pair encoding of whole texts, and decoding back.
 
 A text falls into words by the vocabulary's split pattern. Each word keeps a
-contiguous list of part boundaries and the merge rank of every adjacent pair of
-parts. The lowest rank is looked up by scanning the list, its boundary is
-deleted, and the two ranks beside it are refreshed. Long words use a heap in
-place of the scan, with the same result.
+contiguous array of its parts and the merge rank of every adjacent pair of
+parts. The lowest rank is looked up by scanning the array, its boundary is
+deleted, and the two ranks beside it are refreshed. New words of equal length go
+through these steps together. Long words use a heap in place of the scan, with the
+same result.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from __future__ import annotations
 import heapq
 import json
 from array import array
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -88,6 +90,46 @@ def merge_long(word, cuts: list[int], rank: dict) -> list[int]:
     return [cuts[i] for i in range(n) if alive[i]] + [cuts[n]]
 
 
+class PairRanks:
+    """Merge ranks of adjacent token ids, and the id that each merge gives."""
+
+    def __init__(self, pairs: list[tuple[int, int, int]]) -> None:
+        table = np.array(pairs, dtype=np.int64).reshape(-1, 3)
+        keys = (table[:, 0] << 32) + table[:, 1]
+        self.order = np.argsort(keys, kind="stable")
+        self.keys, self.merged = keys[self.order], table[:, 2]
+
+    def rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        if not len(self.keys):
+            return np.full(left.shape, NO_RANK)
+        key = (left << 32) + right
+        place = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
+        return np.where(self.keys[place] == key, self.order[place], NO_RANK)
+
+    def merge_all(self, parts: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Token ids of equally long words, given the ids of their bytes, one row each.
+
+        The result lists row numbers with their ids, by the number of tokens. Every
+        step takes one boundary out of each word that still has a merge.
+        """
+        rows, near, done = np.arange(len(parts)), self.rank(parts[:, :-1], parts[:, 1:]), []
+        while near.shape[1] and len(rows):
+            at = near.argmin(1)
+            low = near[np.arange(len(rows)), at]
+            open_ = low < NO_RANK
+            if not open_.all():
+                done.append((rows[~open_], parts[~open_]))
+                rows, parts, near, at, low = rows[open_], parts[open_], near[open_], at[open_], low[open_]
+            every, columns = np.arange(len(rows)), np.arange(parts.shape[1] - 1)
+            parts = np.take_along_axis(parts, columns + (columns > at[:, None]), 1)
+            parts[every, at] = self.merged[low]
+            near = np.take_along_axis(near, columns[:-1] + (columns[:-1] >= at[:, None]), 1)
+            for place in (at - 1, at):
+                some = np.flatnonzero((place >= 0) & (place < near.shape[1]))
+                near[some, place[some]] = self.rank(parts[some, place[some]], parts[some, place[some] + 1])
+        return done + [(rows, parts)] * bool(len(rows))
+
+
 class Encoder:
     """Encodes texts with one byte-level vocabulary file.
 
@@ -101,7 +143,9 @@ class Encoder:
         vocabulary = data["model"]["vocab"]
         in_bytes = {token: bytes(alphabet[c] for c in token) for token in vocabulary}
         self.ids = {in_bytes[token]: i for token, i in vocabulary.items()}
-        pairs = (m if isinstance(m, list) else m.split(" ") for m in data["model"]["merges"])
+        pairs = [m if isinstance(m, list) else m.split(" ") for m in data["model"]["merges"]]
+        self.pairs = PairRanks([(vocabulary[a], vocabulary[b], vocabulary[a + b]) for a, b in pairs])
+        self.bytes = np.array([self.ids[bytes([b])] for b in range(256)])
         self.rank = {in_bytes[a + b]: i for i, (a, b) in enumerate(pairs)}
         self.special = {t["content"]: t["id"] for t in data["added_tokens"]}
         size = max([*vocabulary.values(), *self.special.values()]) + 1
@@ -115,8 +159,8 @@ class Encoder:
         self.mark_texts = tuple(self.special)
         self.spaced = regex.compile(r" (?:\s|$)")
         self.cut = regex.compile(r" (?=\S)")
-        self.known = Remembered(self.word, memory)
-        self.chunks = Remembered(lambda chunk: self.plain(" " + chunk), memory)
+        self.known = Remembered(self.word, 2 * memory)
+        self.chunks = Remembered(lambda chunk: self.plain(" " + chunk), memory, recurring=True)
 
     def word(self, word: str) -> bytes:
         """Ids, four bytes each, of one word."""
@@ -126,6 +170,46 @@ class Encoder:
         cuts = merge(word, list(range(len(word) + 1)), self.rank)
         return array("I", [self.ids[word[a:b]] for a, b in zip(cuts, cuts[1:])]).tobytes()
 
+    def new_words(self, words: list[str]) -> list[bytes]:
+        """Ids, four bytes each, of many distinct words."""
+        found: list[bytes] = [b""] * len(words)
+        alike: dict[int, list[int]] = {}
+        coded = [word.encode() for word in words]
+        for i, word in enumerate(coded):
+            if (whole := self.ids.get(word)) is not None:
+                found[i] = whole.to_bytes(4, "little")
+            elif len(word) > SHORT:
+                found[i] = self.word(words[i])
+            else:
+                alike.setdefault(len(word), []).append(i)
+        for size, places in alike.items():
+            parts = self.bytes[np.frombuffer(b"".join([coded[i] for i in places]), dtype=np.uint8)].reshape(-1, size)
+            for rows, ids in self.pairs.merge_all(parts):
+                data, step = ids.astype("<u4").tobytes(), 4 * ids.shape[1]
+                for k, row in enumerate(rows.tolist()):
+                    found[places[row]] = data[k * step:(k + 1) * step]
+        return found
+
+    def new_chunks(self, chunks: list[str]) -> list[bytes]:
+        """Ids, four bytes each, of many distinct chunks that follow a space.
+
+        Chunks without a space inside are split together: each starts at a word that
+        begins with a space.
+        """
+        words = self.words.findall("".join([" " + chunk for chunk in chunks if " " not in chunk]))
+        known = self.known.of(set(words), self.new_words)
+        ids = list(map(known.__getitem__, words))
+        starts = [i for i, word in enumerate(words) if word[0] == " "] + [len(words)]
+        made = (ids[a] if b == a + 1 else b"".join(ids[a:b]) for a, b in zip(starts, starts[1:]))
+        return [self.plain(" " + chunk) if " " in chunk else next(made) for chunk in chunks]
+
+    def encode_all(self, texts: list[str]) -> list[bytes]:
+        """Ids of each text as little-endian unsigned 32-bit integers; new words of all texts are merged together."""
+        cut = [None if any(mark in text for mark in self.mark_texts) else self.split(text) for text in texts]
+        known = self.chunks.of(set(chain.from_iterable(chunks[1:] for chunks in cut if chunks)), self.new_chunks)
+        return [self.encode(text) if chunks is None else self.plain(chunks[0]) + b"".join(map(known.__getitem__, chunks[1:]))
+                for text, chunks in zip(texts, cut)]
+
     def plain(self, text: str) -> bytes:
         """Ids, four bytes each, of a text whose words are all cut by the pattern."""
         return b"".join(map(self.known.__getitem__, self.words.findall(text)))
@@ -137,13 +221,17 @@ class Encoder:
                             for part in self.marks.split(text) if part)
         return self.segment(text)
 
-    def segment(self, text: str) -> bytes:
-        """Ids of a text without special strings.
+    def split(self, text: str) -> list[str]:
+        """Chunks of a text without special strings.
 
         A word never holds a space that a non-space follows, except as its
         first character, so the text may be cut before each such space.
         """
-        chunks = self.cut.split(text) if self.spaced.search(text) else text.split(" ")
+        return self.cut.split(text) if self.spaced.search(text) else text.split(" ")
+
+    def segment(self, text: str) -> bytes:
+        """Ids of a text without special strings."""
+        chunks = self.split(text)
         return self.plain(chunks[0]) + b"".join(map(self.chunks.__getitem__, chunks[1:]))
 
     def decode(self, ids: bytes) -> str:
@@ -176,7 +264,7 @@ def encode_texts(df: DataFrame, spec: str, text: str = "text", decoded: bool = F
         bpe = encoder(shared.value)
 
         def compute(texts: pa.Array) -> list[pa.Array]:
-            ids = [bpe.encode(t) if t else b"" for t in texts.to_pylist()]
+            ids = bpe.encode_all([t or "" for t in texts.to_pylist()])
             made = [pa.array(ids, pa.binary())]
             return made + [pa.array([bpe.decode(x) for x in ids], pa.string())] if decoded else made
 

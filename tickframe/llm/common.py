@@ -5,7 +5,7 @@ from __future__ import annotations
 import contextlib
 import ctypes
 import gc
-from collections.abc import Callable, Hashable, Iterator, Sequence
+from collections.abc import Callable, Collection, Hashable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -55,30 +55,58 @@ def append_columns(df: DataFrame, inputs: Sequence[str], fields: Sequence[Struct
 class Remembered(dict):
     """Results of ``make`` by argument, for arguments that recur.
 
-    A result is stored when its argument comes a second time; one byte per hash
-    tells which came before. It holds two generations of at most ``limit`` results
-    each. When the young one is full it becomes the old one, whose results move
-    back when used.
+    It holds two generations of at most ``limit`` results each. When the young
+    one is full it becomes the old one, whose results move back when used. With
+    ``recurring``, a result is stored only when its argument comes a second time;
+    one byte per hash tells which came before.
     """
 
-    def __init__(self, make: Callable, limit: int) -> None:
+    def __init__(self, make: Callable, limit: int, recurring: bool = False) -> None:
         super().__init__()
         self.make, self.limit, self.old = make, limit, {}
-        self.seen = bytearray(1 << 22)
+        self.seen = bytearray(1 << 22) if recurring else None
 
     def __missing__(self, key):
         value = self.old.get(key)
         if value is None:
             value = self.make(key)
-            mark = hash(key) & 0x3FFFFF
-            if not self.seen[mark] or len(key) > 64:
-                self.seen[mark] = 1
+            if not self.worth(key):
                 return value
+        self.store(key, value)
+        return value
+
+    def worth(self, key) -> bool:
+        """Whether a new result should be stored."""
+        if len(key) > 64 or self.seen is None:
+            return len(key) <= 64
+        mark = hash(key) & 0x3FFFFF
+        before, self.seen[mark] = self.seen[mark], 1
+        return before == 1
+
+    def store(self, key, value) -> None:
         if len(self) >= self.limit:
             self.old = self.copy()
             self.clear()
         self[key] = value
-        return value
+
+    def of(self, keys: Collection, make_all: Callable[[list], Iterable]) -> dict:
+        """Results of many distinct arguments; those not stored are made together."""
+        found, new, young, old = {}, [], self.get, self.old.get
+        for key in keys:
+            value = young(key)
+            if value is None:
+                value = old(key)
+                if value is None:
+                    new.append(key)
+                    continue
+                self.store(key, value)
+                old = self.old.get
+            found[key] = value
+        for key, value in zip(new, make_all(new)):
+            found[key] = value
+            if self.worth(key):
+                self.store(key, value)
+        return found
 
 
 _HELD: dict[Hashable, object] = {}

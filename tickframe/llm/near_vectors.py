@@ -8,15 +8,17 @@ longer reach the threshold. The remaining pairs are computed in full.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField
+from pyspark.sql.types import ArrayType, DoubleType, FloatType, IntegerType, StructField
 
-from tickframe.llm.common import append_columns, runs, settle
+from tickframe.llm.common import append_columns, runs, settle, width
 from tickframe.llm.components import LINKS, components, tile_links
 
 BLOCK = 16
@@ -44,14 +46,14 @@ def principal_axes(vectors: DataFrame, vector: str, sample: int) -> np.ndarray:
 
 def linked_pairs(left: np.ndarray, right: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
     """Index pairs of unit vectors, on principal axes, whose product reaches the threshold."""
-    width, margin = left.shape[1], 1e-9
+    size, margin = left.shape[1], 1e-9
     rest = lambda rows, d: np.sqrt(np.maximum((rows[:, d:] ** 2).sum(1), 0))
-    d = min(BLOCK, width)
+    d = min(BLOCK, size)
     product = left[:, :d] @ right[:, :d].T
     i, j = np.nonzero(product + rest(left, d)[:, None] * rest(right, d)[None, :] >= threshold - margin)
     known = product[i, j]
-    while d < width and len(i):
-        e = min(d + BLOCK, width)
+    while d < size and len(i):
+        e = min(d + BLOCK, size)
         known = known + np.einsum("ij,ij->i", left[i, d:e], right[j, d:e])
         d = e
         keep = known + rest(left, d)[i] * rest(right, d)[j] >= threshold - margin
@@ -63,19 +65,32 @@ def near_vectors(vectors: DataFrame, key: str = "vec_id", vector: str = "embeddi
                  sample: int = 10_000, tile_rows: int = 4096) -> DataFrame:
     """One row per vector: ``key, n_links, component_id, kept``.
 
-    Two vectors link when their cosine is at least ``threshold``. ``n_links``
-    counts a vector's links, ``component_id`` is the smallest key that links
-    lead to, its own included, and ``kept`` marks that one. Vectors that are
-    NULL, zero or hold NULL or non-finite components, and those of another
-    length than the first valid one, link with nothing.
+    Two vectors of the same length link when their cosine is at least
+    ``threshold``. ``n_links`` counts a vector's links, ``component_id`` is the
+    smallest key that links lead to, its own included, and ``kept`` marks that one.
+    Vectors that are NULL, zero or hold NULL or non-finite components link with
+    nothing. Keys should be unique: rows that share one are vectors of their own,
+    which ``kept`` cannot tell apart. There is one search for each length.
     """
-    rows = settle(vectors.select(F.col(key).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("v")))
+    typed = F.col(vector) if vectors.schema[vector].dataType == ArrayType(FloatType()) else F.col(vector).cast("array<double>")
+    rows = settle(vectors.select(F.col(key).cast("long").alias("id"), typed.alias("v")))
     valid = rows.where(usable("v"))
-    first = valid.select(F.size("v")).first()
-    none = rows.select(F.col("id").alias(key), F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"), F.lit(True).alias("kept"))
-    if first is None:
-        return none
-    valid = valid.where(F.size("v") == first[0])
+    lengths = [r[0] for r in valid.select(F.size("v")).distinct().collect()]
+    if not lengths:
+        return rows.select(F.col("id").alias(key), F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"), F.lit(True).alias("kept"))
+    found = reduce(DataFrame.union, [linked_classes(valid.where(F.size("v") == n), threshold, sample, tile_rows) for n in lengths])
+    linked = rows.join(found, "v", "left").select(
+        F.col("id").alias(key), F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component_id", "id").alias("component_id"))
+    return linked.withColumn("kept", F.col(key) == F.col("component_id"))
+
+
+def linked_classes(valid: DataFrame, threshold: float, sample: int, tile_rows: int) -> DataFrame:
+    """``v, component_id, n_links`` of each distinct vector of ``valid(id, v)``, whose vectors are equally long.
+
+    The vectors are cut into parts along their first principal axis. The number of
+    parts follows the number of tasks and grows with the table only once a part
+    exceeds eight times ``tile_rows``.
+    """
     classes = valid.groupBy("v").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
     axes = principal_axes(valid, "v", sample)
 
@@ -85,14 +100,20 @@ def near_vectors(vectors: DataFrame, key: str = "vec_id", vector: str = "embeddi
             return [pa.array((x @ axes[:, 0]) / np.linalg.norm(x, axis=1))]
         return compute
 
-    # Tiles follow the order along the first axis: unit vectors with this cosine differ by at most `reach` there.
     placed = settle(append_columns(classes, ["v"], [StructField("lead", DoubleType())], leading))
-    parts = max(1, -(-placed.count() // tile_rows))
-    edges = placed.approxQuantile("lead", [i / parts for i in range(1, parts)], 0.1 / parts) if parts > 1 else []
-    reach = float(np.sqrt(2 - 2 * threshold)) + 1e-9
-    part = lambda value: F.size(F.filter(F.array(*map(F.lit, edges)), lambda e: e <= value)) if edges else F.lit(0)
-    spread = (placed.withColumn("part", part(F.col("lead")))
-              .withColumn("q", F.explode(F.sequence(part(F.col("lead") - reach), part(F.col("lead") + reach)))))
+    total = placed.count()
+    parts = 1 if total <= tile_rows else max(math.isqrt(2 * width(valid.sparkSession)) + 1, -(-total // (8 * tile_rows)))
+    edges = np.array(placed.approxQuantile("lead", [i / parts for i in range(1, parts)], 0.1 / parts) if parts > 1 else [])
+    reach = float(np.sqrt(2 - 2 * threshold)) + 1e-9  # unit vectors with this cosine differ by at most as much on any axis
+
+    def near_parts():
+        def compute(column: pa.Array) -> list[pa.Array]:
+            lead = column.to_numpy()
+            return [pa.array(np.searchsorted(edges, lead + shift, side="right").astype(np.int32)) for shift in (0, -reach, reach)]
+        return compute
+
+    fields = [StructField(name, IntegerType()) for name in ("part", "first", "last")]
+    spread = append_columns(placed, ["lead"], fields, near_parts).withColumn("q", F.explode(F.sequence("first", "last")))
     # Row p goes to tile (p, q) for every part q that a partner may be in, seen from either side.
     spread = spread.select("id", "v", "copies", "part", F.least("part", "q").alias("tile_a"), F.greatest("part", "q").alias("tile_b"))
 
@@ -118,8 +139,5 @@ def near_vectors(vectors: DataFrame, key: str = "vec_id", vector: str = "embeddi
     keys = ["tile_a", "tile_b"]
     links = settle(spread.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(compare, LINKS))
     counts = links.groupBy(F.col("node").alias("id")).agg(F.sum("links").alias("others"))
-    found = (placed.select("v", "id", "copies").join(counts, "id", "left").join(components(links).withColumnRenamed("node", "id"), "id", "left")
+    return (placed.select("v", "id", "copies").join(counts, "id", "left").join(components(links).withColumnRenamed("node", "id"), "id", "left")
              .select("v", F.coalesce("component", "id").alias("component_id"), (F.coalesce("others", F.lit(0)) + F.col("copies") - 1).alias("n_links")))
-    linked = rows.join(found, "v", "left").select(
-        F.col("id").alias(key), F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component_id", "id").alias("component_id"))
-    return linked.withColumn("kept", F.col(key) == F.col("component_id"))

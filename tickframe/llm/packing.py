@@ -44,8 +44,8 @@ def cut_pieces(docs: DataFrame, spec: str, end_id: int, capacity: int = 1024, ke
         bpe = encoder(shared.value)
         for batch in (b.slice(i, SLICE) for b in batches for i in range(0, b.num_rows, SLICE)):
             owner, piece, start, length, check, kept = [], [], [], [], [], []
-            for row, value in enumerate(batch.column(1).to_pylist()):
-                ids = (bpe.encode(value) if value else b"") + end
+            for row, ids in enumerate(bpe.encode_all([t or "" for t in batch.column(1).to_pylist()])):
+                ids += end
                 n = len(ids) // 4
                 cuts = [0, *range((n - 1) % capacity + 1, n + 1, capacity)]
                 for i, (a, b) in enumerate(zip(cuts, cuts[1:])):

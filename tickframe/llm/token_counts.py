@@ -50,7 +50,7 @@ class PrefixCounter:
         self.words = regex.compile(WORDS)
         self.apart = Remembered(self.stay_apart, memory)
         self.known = Remembered(self.word_count, memory)
-        self.chunks = Remembered(self.chunk_count, memory)
+        self.chunks = Remembered(self.chunk_count, memory, recurring=True)
 
     def stay_apart(self, pair: tuple[str, str]) -> bool:
         """Whether two adjacent tokens stay as they are when their joined text is encoded."""

@@ -11,6 +11,7 @@ in as many lists as it takes.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, StructField, StructType
 
-from tickframe.llm.common import append_columns, runs, settle
+from tickframe.llm.common import append_columns, hashed_sample, runs, settle
 from tickframe.llm.near_vectors import matrix, usable
 
 BLOCK = 16
@@ -80,19 +81,21 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 10, key: st
     ``score`` is the Euclidean distance in double precision; ties go to the
     smaller key, and a query never finds its own key. Centroids, and the number
     of lists to probe, come from at most ``sample`` vectors; every vector is
-    indexed. NULL or zero vectors, those with NULL or non-finite components and
-    those of another length than the first valid one take no part.
+    indexed. NULL or zero vectors and those with NULL or non-finite components take no
+    part. Vectors of different lengths never meet; each length has its own search.
     """
     pick = lambda df: df.select(F.col(key).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("v")).where(usable("v"))
     schema = StructType([StructField("query_id", LongType()), StructField("id", LongType()), StructField("score", DoubleType())])
     candidates = pick(vectors)
-    first = candidates.select(F.size("v")).first()
-    size = first[0] if first else 0
-    candidates = candidates.where(F.size("v") == size)
-    rows = np.array([r[0] for r in candidates.orderBy(F.xxhash64("id"), "id").limit(sample).select("v").collect()]).reshape(-1, max(size, 1))
+    lengths = {r["n"]: r["count"] for r in candidates.groupBy(F.size("v").alias("n")).count().collect()}
+    if len(lengths) > 1:
+        alike = lambda df, n: df.where(F.size(vector) == n)
+        return reduce(DataFrame.union, [nearest_vectors(alike(vectors, n), alike(queries, n), k, key, vector, sample, recall, part_rows) for n in lengths])
+    size, total = next(iter(lengths.items()), (0, 0))
+    rows = np.array([r[0] for r in hashed_sample(candidates, "v", sample).collect()]).reshape(-1, max(size, 1))
     if not len(rows):
         return vectors.sparkSession.createDataFrame([], f"query_id long, rank int, {key} long, score double")
-    centres = centroids(rows, max(1, min(1024, int(np.sqrt(len(rows))))))
+    centres = centroids(rows, max(1, min(int(np.sqrt(total)), len(rows) // 8)))
     probes = min(len(centres), probes_needed(rows, centres, k, recall))
     rotation = np.linalg.qr(np.random.default_rng(11).normal(size=(size, size)))[0]
 
