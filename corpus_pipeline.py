@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickframe.llm import jobs
-from tickframe.llm.common import settle
+from tickframe.llm.common import settle, unused_name
 from tickframe.llm.jaccard_join import jaccard_groups
 from tickframe.llm.packing import cut_pieces, pack_pieces
 from tickframe.llm.personal_data import learn_personal_data, mask_personal_data
@@ -25,14 +25,16 @@ from tickframe.sources.tables import read_table
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose toxicity stays below 0.7."""
-    scored = score_toxicity(docs, jobs.toxicity_lexicon(spark, sf_dir), score="_score")
-    return scored.where(F.col("_score") < 0.7).select(*docs.columns)
+    score = unused_name(docs, "score")
+    scored = score_toxicity(docs, jobs.toxicity_lexicon(spark, sf_dir), score=score)
+    return scored.where(F.col(score) < 0.7).select(*docs.columns)
 
 
 def drop_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose quality reaches 0.3."""
-    scored = score_quality(docs, jobs.quality_model(spark, sf_dir), score="_score")
-    return scored.where(F.col("_score") >= 0.3).select(*docs.columns)
+    score = unused_name(docs, "score")
+    scored = score_quality(docs, jobs.quality_model(spark, sf_dir), score=score)
+    return scored.where(F.col(score) >= 0.3).select(*docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
