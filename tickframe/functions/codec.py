@@ -1,7 +1,9 @@
 """JSON encoding and decoding of quote messages.
 
-Encoding runs inside the JVM. Reading goes through :mod:`tickframe.functions.json_text`,
-once per text, and serves batch and stream alike. It offers two views of a text:
+Encoding runs inside the JVM, and so does the reading of ordinary records: those with
+every key of a known layout once, in its order, and plain values of the right types.
+All other texts go to the exact reader, :mod:`tickframe.functions.json_text`. Batch and
+stream are read alike. There are two views of a text:
 
 * **permissive**: what a stream consumer stores. A ``NaN`` token is a number, a
   repeated key keeps its last value, and a field of the wrong type is NULL while
@@ -18,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickframe.functions.json_text import read_texts
-from tickframe.schema import QUOTE_FIELDS, QUOTE_SCHEMA
+from tickframe.schema import BODY_SCHEMA, QUOTE_FIELDS, QUOTE_SCHEMA
 from tickframe.session import ship_package
 
 # Furthest epoch millisecond whose microseconds fit a timestamp.
@@ -30,8 +32,48 @@ def utf8_text(value: Column) -> Column:
     return F.make_valid_utf8(value.cast("string"))
 
 
+# Values that both readers take alike, by type. Others, such as 5.0 for an integer or -0, are left to the exact reader.
+PLAIN_VALUES = {
+    T.StringType(): r'"[^"\\\p{Cntrl}]*+"',
+    T.LongType(): "(?:0|-?[1-9][0-9]{0,17})",
+    T.DoubleType(): r"(?:0|-?[1-9][0-9]{0,14})(?:\.[0-9]{1,20})?(?:[eE][+-]?[0-9]{1,2})?",
+}
+
+
+def ordinary_pattern(layout: T.StructType) -> str:
+    """Pattern of a JSON object with exactly the keys of ``layout``, in order, each with a plain value or ``null``."""
+    gap = r"[ \t\r\n]*+"
+    pairs = [f'"{f.name}"{gap}:{gap}(?:{PLAIN_VALUES[f.dataType]}|null)' for f in layout.fields]
+    return rf"\A{gap}\{{{gap}" + f"{gap},{gap}".join(pairs) + rf"{gap}\}}{gap}\z"
+
+
 def read_json(text: Column, schema: T.StructType) -> Column:
-    """Struct of ``strict, is_object, keys, record`` for a text (see :func:`tickframe.functions.json_text.read_texts`)."""
+    """Struct of ``strict, is_object, keys, record`` for a text (see :func:`tickframe.functions.json_text.read_texts`).
+
+    Ordinary records are parsed by Spark; the exact reader gets a NULL in their place.
+    """
+    wanted = {f.metadata.get("key", f.name) for f in schema.fields}
+    layout = next((known for known in (QUOTE_SCHEMA, BODY_SCHEMA) if wanted <= set(known.names)), None)
+    if layout is None:
+        return exact_json(text, schema)
+    ordinary = F.coalesce(text.rlike(ordinary_pattern(layout)), F.lit(False))
+    parsed, exact = F.from_json(text, layout), exact_json(F.when(~ordinary, text), schema)
+
+    def field(f: T.StructField) -> Column:
+        key = f.metadata.get("key", f.name)
+        if f.dataType == T.BooleanType():
+            return parsed[key].isNotNull() if layout[key].dataType == T.LongType() else F.lit(False)
+        return parsed[key] if layout[key].dataType == f.dataType else F.lit(None).cast(f.dataType)
+
+    record = F.struct(*[field(f).alias(f.name) for f in schema.fields])
+    keys = F.array(*[F.lit(f.metadata.get("key", f.name)) for f in schema.fields])
+    flag = lambda name: (ordinary | F.coalesce(exact[name], F.lit(False))).alias(name)
+    return F.struct(flag("strict"), flag("is_object"), F.when(ordinary, keys).otherwise(exact["keys"]).alias("keys"),
+                    F.when(ordinary, record).otherwise(exact["record"]).alias("record"))
+
+
+def exact_json(text: Column, schema: T.StructType) -> Column:
+    """The same struct from the exact reader, NULL for a NULL text."""
     ship_package(SparkSession.active())
     record = T.StructType([T.StructField(f.name, f.dataType) for f in schema.fields])
     result = T.StructType([T.StructField("strict", T.BooleanType()), T.StructField("is_object", T.BooleanType()),
@@ -71,4 +113,4 @@ def encode_quote(*fields: Column | str) -> Column:
 
 def event_time_from_millis(millis: Column) -> Column:
     """Epoch milliseconds to an instant, keeping the milliseconds exactly; NULL beyond the range of timestamps."""
-    return F.timestamp_millis(F.when(F.abs(millis) <= LAST_MILLI, millis))
+    return F.timestamp_millis(F.when(millis.between(-LAST_MILLI, LAST_MILLI), millis))

@@ -8,7 +8,11 @@ that, so one small reader decides what a text is.
 from __future__ import annotations
 
 import json
+import sys
+from json.decoder import JSONArray, JSONObject
+from json.scanner import py_make_scanner
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import types as T
 
@@ -35,7 +39,31 @@ def _number(value) -> float | None:
         return float("inf") if value > 0 else float("-inf")
 
 
-READERS = {T.StringType(): (_text, pa.string()), T.LongType(): (_whole, pa.int64()), T.DoubleType(): (_number, pa.float64())}
+# A boolean field tells whether its key holds an integer of any size.
+READERS = {T.StringType(): (_text, pa.string()), T.LongType(): (_whole, pa.int64()), T.DoubleType(): (_number, pa.float64()),
+           T.BooleanType(): (lambda value: type(value) is int, pa.bool_())}
+
+# Digits from which an integer is only known to be beyond all numeric types.
+MANY_DIGITS = 4_000
+
+
+def _integer(digits: str) -> int:
+    if len(digits) < MANY_DIGITS:
+        return int(digits)
+    return -(1 << 1100) if digits[0] == "-" else 1 << 1100
+
+
+def _deep_value(text: str, **hooks):
+    """The value of a JSON text that is nested too deeply for the standard parser."""
+    decoder = json.JSONDecoder(**hooks)
+    decoder.parse_object, decoder.parse_array = JSONObject, JSONArray
+    decoder.scan_once = py_make_scanner(decoder)
+    limit = sys.getrecursionlimit()
+    sys.setrecursionlimit(limit + 4 * (text.count("[") + text.count("{")))
+    try:
+        return decoder.decode(text)
+    finally:
+        sys.setrecursionlimit(limit)
 
 
 def parse(text: str | None) -> tuple[bool, bool, object]:
@@ -57,9 +85,13 @@ def parse(text: str | None) -> tuple[bool, bool, object]:
         strict = strict and len(found) == len(items)
         return found
 
+    hooks = {"parse_constant": constant, "object_pairs_hook": pairs, "parse_int": _integer}
     try:
-        value = json.loads(text or "", parse_constant=constant, object_pairs_hook=pairs)
-    except (ValueError, RecursionError):
+        try:
+            value = json.loads(text or "", **hooks)
+        except RecursionError:
+            value = _deep_value(text, **hooks)
+    except ValueError:
         return False, False, None
     return True, strict, value
 
@@ -69,8 +101,11 @@ def read_texts(texts: pa.Array, schema: T.StructType) -> pa.Array:
 
     A field reads the key of its name, or the one that its metadata names as
     ``key``. A value of another JSON type is NULL. The record is NULL if the text
-    is not one JSON object.
+    is not one JSON object, and all of it is NULL for a NULL text.
     """
+    if texts.null_count:
+        given = texts.is_valid().to_numpy(zero_copy_only=False)
+        return read_texts(texts.drop_null(), schema).take(pa.array(np.cumsum(given) - 1, mask=~given))
     fields = [(f.metadata.get("key", f.name), *READERS[f.dataType]) for f in schema.fields]
     strict, is_object, keys = [], [], []
     columns: list[list] = [[] for _ in fields]

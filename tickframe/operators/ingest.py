@@ -11,12 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tickframe.functions.codec import encode_quote, event_time_from_millis, with_json
-from tickframe.schema import BODY_KEYS, QUOTE_FIELDS
-
-BODY_SCHEMA = T.StructType([T.StructField(key, T.DoubleType()) for key, _ in BODY_KEYS])
+from tickframe.schema import BODY_KEYS, BODY_SCHEMA, QUOTE_FIELDS
 
 
 def _with_prices(responses: DataFrame) -> DataFrame:

@@ -17,6 +17,9 @@ QUOTE_SCHEMA = T.StructType(
     + [T.StructField(name, T.DoubleType()) for name in PRICE_FIELDS]
 )
 
+# Body of a quote response.
+BODY_SCHEMA = T.StructType([T.StructField(key, T.DoubleType()) for key, _ in BODY_KEYS])
+
 # Feature vector of a quote row, in model order; position 0 is the forecast target.
 FEATURES = ["close", "returns", "volatility", "moving_avg_5", "moving_avg_10", "price_diff"]
 
