@@ -65,6 +65,6 @@ def test_ordinary_records_are_read_alike_by_both_readers(spark):
     texts = [record("5", v) for v in values] + [record(v, "2.5", " ") for v in values] + [record("5", "1") + t for t in (" ", "x", "\n", "\x00")]
     texts += [record("5", "1").replace("Ä b", s) for s in ("a\\u00e9", "tab\there", "", "a'b/")] + [None, ""]
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, text string")
-    both = df.select("i", codec.read_json(F.col("text"), QUOTE_SCHEMA).alias("a"), codec.exact_json(F.coalesce("text", F.lit("")), QUOTE_SCHEMA).alias("b"))
+    both = codec.with_json(df, F.col("text")).withColumn("exact", codec.exact_json(F.coalesce("text", F.lit("")), QUOTE_SCHEMA))
     for row in both.collect():
-        assert repr(row.a) == repr(row.b), texts[row.i]
+        assert repr((row.strict, row.is_object, row["keys"], row.record)) == repr(tuple(row.exact)), texts[row.i]

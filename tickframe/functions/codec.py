@@ -47,33 +47,8 @@ def ordinary_pattern(layout: T.StructType) -> str:
     return rf"\A{gap}\{{{gap}" + f"{gap},{gap}".join(pairs) + rf"{gap}\}}{gap}\z"
 
 
-def read_json(text: Column, schema: T.StructType) -> Column:
-    """Struct of ``strict, is_object, keys, record`` for a text (see :func:`tickframe.functions.json_text.read_texts`).
-
-    Ordinary records are parsed by Spark; the exact reader gets a NULL in their place.
-    """
-    wanted = {f.metadata.get("key", f.name) for f in schema.fields}
-    layout = next((known for known in (QUOTE_SCHEMA, BODY_SCHEMA) if wanted <= set(known.names)), None)
-    if layout is None:
-        return exact_json(text, schema)
-    ordinary = F.coalesce(text.rlike(ordinary_pattern(layout)), F.lit(False))
-    parsed, exact = F.from_json(text, layout), exact_json(F.when(~ordinary, text), schema)
-
-    def field(f: T.StructField) -> Column:
-        key = f.metadata.get("key", f.name)
-        if f.dataType == T.BooleanType():
-            return parsed[key].isNotNull() if layout[key].dataType == T.LongType() else F.lit(False)
-        return parsed[key] if layout[key].dataType == f.dataType else F.lit(None).cast(f.dataType)
-
-    record = F.struct(*[field(f).alias(f.name) for f in schema.fields])
-    keys = F.array(*[F.lit(f.metadata.get("key", f.name)) for f in schema.fields])
-    flag = lambda name: (ordinary | F.coalesce(exact[name], F.lit(False))).alias(name)
-    return F.struct(flag("strict"), flag("is_object"), F.when(ordinary, keys).otherwise(exact["keys"]).alias("keys"),
-                    F.when(ordinary, record).otherwise(exact["record"]).alias("record"))
-
-
 def exact_json(text: Column, schema: T.StructType) -> Column:
-    """The same struct from the exact reader, NULL for a NULL text."""
+    """Struct of ``strict, is_object, keys, record`` from the exact reader (see :func:`tickframe.functions.json_text.read_texts`)."""
     ship_package(SparkSession.active())
     record = T.StructType([T.StructField(f.name, f.dataType) for f in schema.fields])
     result = T.StructType([T.StructField("strict", T.BooleanType()), T.StructField("is_object", T.BooleanType()),
@@ -88,15 +63,33 @@ def exact_json(text: Column, schema: T.StructType) -> Column:
 def with_json(df: DataFrame, text: Column, schema: T.StructType = QUOTE_SCHEMA) -> DataFrame:
     """Add ``strict``, ``is_object``, ``keys`` and ``record`` read from a text column.
 
-    They come out of a one-row generator: a filter on them stays above it, so
-    that each text is read once.
+    The first step parses ordinary records, the second gives the exact reader the
+    texts that are left, and NULL in place of the others. The columns come out of a
+    one-row generator: a filter on them stays above it, so that each text is read once.
     """
-    return df.withColumn("_json", read_json(text, schema)).select(*df.columns, F.inline(F.array("_json")))
+    keys = [f.metadata.get("key", f.name) for f in schema.fields]
+    layout = next(known for known in (QUOTE_SCHEMA, BODY_SCHEMA) if set(keys) <= set(known.names))
+    plain, exact = F.col("_plain"), F.col("_exact")
+    steps = df.withColumn("_text_", text)
+    steps = steps.withColumn("_plain", F.when(F.col("_text_").rlike(ordinary_pattern(layout)), F.from_json("_text_", layout)))
+    steps = steps.withColumn("_exact", exact_json(F.when(plain.isNull(), F.col("_text_")), schema))
+
+    def field(f: T.StructField, key: str) -> Column:
+        kind = layout[key].dataType
+        if f.dataType == T.BooleanType():
+            return plain[key].isNotNull() if kind == T.LongType() else F.lit(False)
+        return plain[key] if kind == f.dataType else F.lit(None).cast(f.dataType)
+
+    record = F.struct(*[field(f, key).alias(f.name) for f, key in zip(schema.fields, keys)])
+    flag = lambda name: F.coalesce(exact[name], plain.isNotNull()).alias(name)
+    found = F.struct(flag("strict"), flag("is_object"), F.when(plain.isNotNull(), F.array(*map(F.lit, keys))).otherwise(exact["keys"]).alias("keys"),
+                     F.when(plain.isNotNull(), record).otherwise(exact["record"]).alias("record"))
+    return steps.select(*df.columns, F.inline(F.array(found)))
 
 
 def decode_quote(text: Column) -> Column:
     """The eight quote fields of a message text, permissively; all NULL if it is not one JSON object."""
-    record = read_json(text, QUOTE_SCHEMA).getField("record")
+    record = exact_json(text, QUOTE_SCHEMA).getField("record")
     return F.struct(*[record.getField(f).alias(f) for f in QUOTE_FIELDS])
 
 
