@@ -68,6 +68,12 @@ def scaler_table(wide: DataFrame) -> DataFrame:
     return wide.select(KEY, F.inline(entries))
 
 
+def wide_scaler(table: DataFrame) -> DataFrame:
+    """A stored :func:`scaler_table` back in the form that :func:`apply_scaler` takes."""
+    value = lambda f, edge: F.max(F.when(F.col("feature") == f, F.col(edge))).alias(f"{f}_{edge}")
+    return table.groupBy(KEY).agg(*[value(f, edge) for f in FEATURES for edge in ("min", "max")])
+
+
 def train_rows(indexed: DataFrame) -> DataFrame:
     """Feature rows read by training samples: rows 0 .. n_train + 19 of symbols with more than 20 rows."""
     n_train = train_count(F.col("m") - F.lit(SEQUENCE_LENGTH))

@@ -20,7 +20,7 @@ from tickframe.operators import indicators as ind
 from tickframe.operators import ingest, messages
 from tickframe.operators import metrics as met
 from tickframe.operators import quotes as qt
-from tickframe.operators import reports, routing, samples, windows
+from tickframe.operators import coverage, prices, reports, routing, samples, storage, windows
 from tickframe.schema import QUOTE_FIELDS
 from tickframe.session import work_folder
 from tickframe.sources.tables import read_table
@@ -164,6 +164,28 @@ def stale_quotes(spark: SparkSession, base: str) -> DataFrame:
     return qt.stale_quotes(_quotes(spark, base))
 
 
+def window_coverage(spark: SparkSession, base: str) -> DataFrame:
+    """Runs of five-minute windows in which an active watchlist symbol has no quote."""
+    return coverage.window_coverage(_quotes(spark, base), read_table(spark, base, "watchlist"))
+
+
+def daily_bars(spark: SparkSession, base: str, zone: str = NEW_YORK) -> DataFrame:
+    """One price bar per symbol and local day."""
+    return prices.daily_bars(_quotes(spark, base), zone)
+
+
+def rebuild_quote_table(spark: SparkSession, base: str, out: str | None = None, rows_per_file: int = 1_000_000) -> DataFrame:
+    """Every quote of the table and the archive once, written as a new table in large files."""
+    out = out or work_folder(spark, "rebuilt")
+    return storage.rebuild_quote_table(_quotes(spark, base), read_table(spark, base, "archive"), out, rows_per_file)
+
+
+def symbol_store(spark: SparkSession, base: str, out: str | None = None, rows_per_file: int = 20_000) -> DataFrame:
+    """Write the quote table laid out by symbol; per symbol its quotes, times and number of files."""
+    symbols = storage.write_by_symbol(_quotes(spark, base), out or work_folder(spark, "symbols"), rows_per_file)
+    return symbols.select("symbol", "quotes", "first_time", "last_time", (symbols["last_file"] - symbols["first_file"] + 1).alias("files"))
+
+
 def local_time_labels(spark: SparkSession, base: str, zone: str = NEW_YORK) -> DataFrame:
     return reports.local_time_labels(_quotes(spark, base), zone)
 
@@ -271,6 +293,11 @@ def model_drift(spark: SparkSession, base: str) -> DataFrame:
     return met.model_drift(read_table(spark, base, "forecasts"))
 
 
+def forecast_skill(spark: SparkSession, base: str) -> DataFrame:
+    """Whether stored forecasts beat the last price known before them."""
+    return prices.forecast_skill(read_table(spark, base, "forecasts"), _quotes(spark, base))
+
+
 def cv_summary(spark: SparkSession, base: str) -> DataFrame:
     return met.cv_summary(read_table(spark, base, "forecasts"))
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tickframe.session import work_folder
 from tickframe.sources.tables import stream_table
-from tickframe.streaming import live
+from tickframe.streaming import corrections, live
 
 DECODED_COLUMNS = ["partition", "offset", "symbol", "timestamp", "open", "high", "low", "close", "volume",
                    "previous_close", "event_time"]
@@ -75,3 +75,11 @@ def stream_publish_quotes(spark: SparkSession, base: str, work: str | None = Non
                                  fmt="parquet", options={"path": f"{work}/published"}, trigger=trigger)
     query.awaitTermination()
     return spark.read.parquet(f"{work}/published")
+
+
+def correct_window_averages(spark: SparkSession, base: str, work: str | None = None, trigger: dict | None = None) -> DataFrame:
+    """Five-minute average closes that late quotes still correct, from the quote table read as a stream."""
+    work = work or work_folder(spark, "corrections")
+    corrections.start_window_corrections(stream_table(spark, base, "quotes"), f"{work}/window_sums", f"{work}/checkpoints/corrections",
+                                         trigger).awaitTermination()
+    return corrections.corrected_averages(spark, f"{work}/window_sums")
