@@ -61,6 +61,9 @@ def work_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/tickframe-{label}-{uuid.uuid4().hex}"
 
 
+# Rows in one Arrow batch. Texts can be long, and a batch lies in memory several times.
+BATCH_ROWS = 1_000
+
 _SHIPPED: set[str] = set()
 
 
@@ -69,13 +72,18 @@ def ship_package(spark: SparkSession) -> None:
 
     Jobs with Pandas UDFs run this package's functions on executors. When
     the package is not installed there, a zip of it is added with
-    ``SparkContext.addPyFile``, which distributes it to every executor.
+    ``SparkContext.addPyFile``, which distributes it to every executor. A session
+    that doesn't set the size of Arrow batches gets :data:`BATCH_ROWS` instead of
+    Spark's 10,000 rows.
     """
     import os
     import zipfile
 
     import tickframe
 
+    rows = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if spark.conf.get(rows) == "10000" and not spark.sparkContext.getConf().contains(rows):
+        spark.conf.set(rows, str(BATCH_ROWS))
     app = spark.sparkContext.applicationId
     if app in _SHIPPED:
         return
