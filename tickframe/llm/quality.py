@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, DoubleType, StructField
 
-from tickframe.llm.common import Remembered, append_columns, held
+from tickframe.llm.common import Remembered, append_columns, held, release_memory
 from tickframe.llm.training import fit_logistic
 
 BITS = 18
@@ -78,32 +78,45 @@ def hinge_descent(rows: list[np.ndarray], scale: np.ndarray, labels: np.ndarray,
     weights, bias = np.zeros(len(scale)), 0.0
     dual = np.zeros(len(rows))
     scale32 = scale.astype(np.float32)
-    values = [scale32[r] / np.float32(np.sqrt(max(len(r), 1))) for r in rows]
-    norms = [float(v @ v) + 1 for v in values]
+    values = lambda row: scale32[row] / np.float32(np.sqrt(max(len(row), 1)))  # made anew each time, to save memory
+    norms = [float(v @ v) + 1 for v in map(values, rows)]
     random = np.random.default_rng(seed)
     for _ in range(rounds):
         for i in random.permutation(len(rows)):
-            y = labels[i]
-            gradient = y * (weights[rows[i]] @ values[i] + bias) - 1
+            y, value = labels[i], values(rows[i])
+            gradient = y * (weights[rows[i]] @ value + bias) - 1
             new = min(max(dual[i] - gradient / norms[i], 0.0), cost)
             if new != dual[i]:
                 step = (new - dual[i]) * y
-                weights[rows[i]] += step * values[i]
+                weights[rows[i]] += step * value
                 bias += step
                 dual[i] = new
     return weights * scale, bias
 
 
+def integer_rows(column: pa.ChunkedArray) -> list[np.ndarray]:
+    """Values of a binary column as 32-bit integers, without copying them."""
+    rows = []
+    for chunk in column.chunks:
+        _, ends, data = chunk.buffers()
+        ends = np.frombuffer(ends, np.int32)[chunk.offset:chunk.offset + len(chunk) + 1] // 4
+        values = np.frombuffer(data, np.int32, ends[-1]) if ends[-1] else np.empty(0, np.int32)
+        rows += [values[a:b] for a, b in zip(ends, ends[1:])]
+    return rows
+
+
 def learn_quality(sample: DataFrame) -> QualityModel:
     """Model of ``sample(text, label)``, whose rows must fit on the driver.
 
     A fifth of the rows is kept from the fit and sets the probabilities.
     """
     sample = sample.groupBy("text").agg(F.max("label").alias("label"))
-    rows = append_columns(sample, ["text"], [StructField("found", BinaryType())], _indicators).select("found", "label", F.crc32(F.encode("text", "UTF-8")).alias("h")).collect()
-    rows.sort(key=lambda r: r["h"])
-    found = [np.frombuffer(r["found"], dtype=np.int32) for r in rows]
-    labels = np.array([r["label"] for r in rows])
+    rows = append_columns(sample, ["text"], [StructField("found", BinaryType())], _indicators)
+    rows = rows.select("found", "label", F.crc32(F.encode("text", "UTF-8")).alias("h")).toArrow()
+    order = np.argsort(rows["h"].to_numpy(), kind="stable")
+    found = integer_rows(rows["found"])
+    found = [found[i] for i in order]
+    labels = rows["label"].to_numpy()[order].astype(np.int64)
     if len(set(labels.tolist())) < 2:
         return QualityModel(np.zeros(1 << BITS), 0.0, 0.0, 3.0 if labels.sum() or not len(labels) else -3.0)
     fit = np.arange(len(rows)) % 5 != 0
@@ -115,7 +128,10 @@ def learn_quality(sample: DataFrame) -> QualityModel:
     weights, bias = hinge_descent([found[i] for i in np.flatnonzero(fit)], ratio, 2 * labels[fit] - 1)
     model = QualityModel(weights, bias, 1.0, 0.0)
     margins = np.array([model.margin(found[i]) for i in np.flatnonzero(~fit)])
-    return QualityModel(weights, bias, *fit_logistic(margins, labels[~fit]))
+    model = QualityModel(weights, bias, *fit_logistic(margins, labels[~fit]))
+    del rows, found
+    release_memory()
+    return model
 
 
 def _indicators():
