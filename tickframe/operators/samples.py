@@ -98,6 +98,15 @@ def apply_scaler(rows: DataFrame, wide: DataFrame) -> DataFrame:
     return joined
 
 
+def store_scaled_rows(quotes: DataFrame, out: str) -> DataFrame:
+    """Write the feature rows and the scaler table under ``out``; return the scaled rows with ``r``, ``m`` and the scaler's columns."""
+    spark = quotes.sparkSession
+    indexed_feature_rows(quotes).write.mode("overwrite").parquet(f"{out}/feature_rows")
+    rows = spark.read.parquet(f"{out}/feature_rows")
+    scaler_table(fit_scaler(rows)).write.mode("overwrite").parquet(f"{out}/scalers")
+    return apply_scaler(rows, wide_scaler(spark.read.parquet(f"{out}/scalers")))
+
+
 def scale_features(quotes: DataFrame) -> DataFrame:
     """Each symbol's six features scaled to [0, 1] with its own scaler."""
     rows = feature_table(quotes)

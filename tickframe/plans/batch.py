@@ -263,10 +263,12 @@ def cv_folds(spark: SparkSession, base: str) -> DataFrame:
 
 
 def training_samples(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
-    """Scaled 20-step samples with their split; the scaler table (min and max) is stored under ``out``."""
+    """Scaled 20-step samples with their split; the scaler table (min and max) is stored under ``out``.
+
+    So are the feature rows, which both the scalers and the samples are made from.
+    """
     out = out or work_folder(spark, "samples")
-    prepared, wide = samples.prepared_samples(_quotes(spark, base))
-    samples.scaler_table(wide).write.mode("overwrite").parquet(f"{out}/scalers")
+    prepared = samples.with_split(samples.cut_sequences(samples.store_scaled_rows(_quotes(spark, base), out)))
     return prepared.select("symbol", "idx", "event_time", "x", "y", "split")
 
 
