@@ -20,7 +20,7 @@ from tickframe.operators import indicators as ind
 from tickframe.operators import ingest, messages
 from tickframe.operators import metrics as met
 from tickframe.operators import quotes as qt
-from tickframe.operators import coverage, prices, reports, routing, samples, storage, windows
+from tickframe.operators import coverage, prices, reports, routing, samples, similarity, storage, windows
 from tickframe.schema import QUOTE_FIELDS
 from tickframe.session import work_folder
 from tickframe.sources.tables import read_table
@@ -174,6 +174,11 @@ def daily_bars(spark: SparkSession, base: str, zone: str = NEW_YORK) -> DataFram
     return prices.daily_bars(_quotes(spark, base), zone)
 
 
+def similar_symbols(spark: SparkSession, base: str, top: int = 5) -> DataFrame:
+    """The symbols whose daily returns move most like each symbol's, to see which stocks carry the same risk."""
+    return similarity.similar_symbols(_quotes(spark, base), top)
+
+
 def rebuild_quote_table(spark: SparkSession, base: str, out: str | None = None, rows_per_file: int = 1_000_000) -> DataFrame:
     """Every quote of the table and the archive once, written as a new table in large files."""
     out = out or work_folder(spark, "rebuilt")

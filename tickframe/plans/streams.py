@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tickframe.session import work_folder
 from tickframe.sources.tables import stream_table
-from tickframe.streaming import corrections, live
+from tickframe.streaming import alerts, corrections, live
 
 DECODED_COLUMNS = ["partition", "offset", "symbol", "timestamp", "open", "high", "low", "close", "volume",
                    "previous_close", "event_time"]
@@ -83,3 +83,12 @@ def correct_window_averages(spark: SparkSession, base: str, work: str | None = N
     corrections.start_window_corrections(stream_table(spark, base, "quotes"), f"{work}/window_sums", f"{work}/checkpoints/corrections",
                                          trigger).awaitTermination()
     return corrections.corrected_averages(spark, f"{work}/window_sums")
+
+
+def live_price_alerts(spark: SparkSession, base: str, work: str | None = None, threshold: float = alerts.THRESHOLD,
+                      trigger: dict | None = None) -> DataFrame:
+    """Alerts on symbols that moved far from their previous close, one per trading day and direction; return the alert table."""
+    work = work or work_folder(spark, "alerts")
+    alerts.start_price_alerts(stream_table(spark, base, "messages"), f"{work}/alerts", f"{work}/checkpoints/alerts", threshold,
+                              trigger).awaitTermination()
+    return spark.read.parquet(f"{work}/alerts")
