@@ -12,6 +12,7 @@ import corpus_pipeline
 from tickframe.llm import packing, personal_data, quality, toxicity
 from tickframe.llm.bpe import Encoder, merge, merge_long, read_spec, token_list
 from tickframe.llm.jaccard_join import jaccard_groups
+from tickframe.llm.library_ids import LibraryEncoder
 from tickframe.llm.near_vectors import near_vectors
 from tickframe.llm.sharding import kd_shards
 from tickframe.llm.tagger import loss_and_gradient, new_weights
@@ -51,6 +52,16 @@ def test_encoding_equals_the_library():
         assert merge(token, list(cuts), own.rank) == merge_long(token, cuts, own.rank) == [0, len(token)]
 
 
+def test_library_ids_equal_own_ids():
+    path = spec("byte_bpe_50k.json")
+    library, own = LibraryEncoder(read_spec(path)), Encoder(read_spec(path))
+    assert library.ordered
+    for text in ODD + random_texts(1000) + ["x" + " " * 1_500_000 + "y", "ab" * 50_000]:
+        assert library.encode(text) == own.encode(text), repr(text[:60])
+    library.ordered = False
+    assert library.encode("some words") == own.encode("some words")
+
+
 def test_counts_of_every_prefix():
     path = spec("word_bpe_49k.json")
     library, own = Tokenizer.from_file(path), PrefixCounter(read_spec(path))

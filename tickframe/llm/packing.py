@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, IntegerType, LongType, StructField, StructType
 
-from tickframe.llm.bpe import encoder
 from tickframe.llm.common import SLICE, append_columns, positions, settle
+from tickframe.llm.library_ids import library_encoder
 from tickframe.session import ship_package
 
 
@@ -41,11 +41,11 @@ def cut_pieces(docs: DataFrame, spec: str, end_id: int, capacity: int = 1024, ke
     end = end_id.to_bytes(4, "little")
 
     def run(batches):
-        bpe = encoder(shared.value)
+        bpe = library_encoder(shared.value)
         for batch in (b.slice(i, SLICE) for b in batches for i in range(0, b.num_rows, SLICE)):
             owner, piece, start, length, check, kept = [], [], [], [], [], []
-            for row, ids in enumerate(bpe.encode_all([t or "" for t in batch.column(1).to_pylist()])):
-                ids += end
+            for row, text in enumerate(batch.column(1)):
+                ids = bpe.encode(text.as_py() or "") + end
                 n = len(ids) // 4
                 cuts = [0, *range((n - 1) % capacity + 1, n + 1, capacity)]
                 for i, (a, b) in enumerate(zip(cuts, cuts[1:])):
