@@ -16,7 +16,7 @@ from tickframe.llm.library_ids import LibraryEncoder
 from tickframe.llm.near_vectors import near_vectors
 from tickframe.llm.sharding import kd_shards
 from tickframe.llm.tagger import loss_and_gradient, new_weights
-from tickframe.llm.token_counts import PrefixCounter, count_tokens
+from tickframe.llm.token_counts import PrefixCounter, count_tokens, truncate_texts
 from tickframe.llm.vector_search import nearest_vectors
 from tickframe.session import build_session
 
@@ -74,6 +74,27 @@ def test_counts_of_every_prefix():
     assert own.fit(text, 3) == "the quick brown"
 
 
+def test_texts_are_cut_at_any_character():
+    path = spec("word_bpe_49k.json")
+    library, own = Tokenizer.from_file(path), PrefixCounter(read_spec(path))
+    count = lambda text: len(library.encode(text, add_special_tokens=False).ids)
+    texts = ODD + random_texts(400) + ["they're we'll 'tis", "a<<|endoftext|>b", "e\u0301te\u0301 x\u0302", "İstanbul", "日本語の文章" * 3]
+    for text in texts:
+        whole = own.composed(text)
+        assert own.character_counts(text) == [count(whole[:n]) for n in range(len(whole) + 1)], repr(text)
+        for budget in (0, 1, 3, 7):
+            fitted = own.fit(text, budget)
+            longest = max(n for n in range(len(whole) + 1) if count(whole[:n]) <= budget)
+            assert count(fitted) <= budget and own.composed(fitted).rstrip(" ") == whole[:longest].rstrip(" "), repr(text)
+
+
+def test_truncated_texts_keep_their_rows(spark):
+    docs = spark.createDataFrame([(1, "unbelievable " * 50), (2, None), (3, "short"), (4, "日本語" * 500)], "doc_id long, text string")
+    cut = truncate_texts(docs, read_spec(spec("word_bpe_49k.json")), 5)
+    found = {r.doc_id: r.n_tokens for r in count_tokens(cut, read_spec(spec("word_bpe_49k.json")), "fitted_text").collect()}
+    assert found == {1: 5, 2: 0, 3: 1, 4: 5}
+
+
 def test_packing_fills_sequences_without_gaps(spark):
     rows = [(i, "word " * (i * 37 % 700)) for i in range(150)] + [(200, None), (201, "")] + [(300 + i, "same text here") for i in range(40)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")

@@ -17,7 +17,7 @@ from itertools import accumulate
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
-from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField
 
 from tickframe.llm.bpe import byte_alphabet, merge
 from tickframe.llm.common import Remembered, append_columns, held
@@ -115,10 +115,51 @@ class PrefixCounter:
         """Token count of the text up to the end of each chunk between single spaces."""
         return list(accumulate(map(self.chunks.__getitem__, text.split(" "))))
 
+    def character_counts(self, text: str) -> list[int]:
+        """Token count of the first n characters of ``composed(text)``, for every n from 0."""
+        counts, last = [0], ""
+        for part in self.marks.split(text):
+            if part in self.special:  # cut short it is ordinary text, which may go on with the word before it
+                before = counts[-1] - self.chunk_count(last)
+                counts += [before + self.chunk_count(last + part[:n]) for n in range(1, len(part))] + [counts[-1] + 1]
+                last = ""
+                continue
+            lowered = [*map(str.lower, unicodedata.normalize("NFC", part))]
+            joined, last = "".join(lowered), ""
+            at = [counts[-1]]
+            for match in self.words.finditer(joined):
+                last = match[0]
+                at += [at[-1]] * (match.start() + 1 - len(at))
+                if last[0] == "'" and last[1:].isalpha():  # cut short, an ending such as 're is two words
+                    inside = [self.chunk_count(last[:n]) for n in range(1, len(last) + 1)]
+                else:
+                    by_byte = self.word_counts("".join(map(self.bytes.__getitem__, last.encode())))
+                    inside = [by_byte[end] for end in accumulate(len(c.encode()) for c in last)]
+                start = at[-1]
+                at += [start + n for n in inside]
+            at += [at[-1]] * (len(joined) + 1 - len(at))
+            last = last if joined.endswith(last) else ""
+            counts += [at[end] for end in accumulate(map(len, lowered))]
+        return counts
+
+    def composed(self, text: str) -> str:
+        """The text as the vocabulary sees it, with accents joined to their letters."""
+        return "".join(p if p in self.special else unicodedata.normalize("NFC", p) for p in self.marks.split(text))
+
     def fit(self, text: str, budget: int) -> str:
-        """The longest run of whole chunks from the text's start that has at most ``budget`` tokens."""
-        kept = bisect_right(self.prefix_counts(text), budget)
-        return " ".join(text.split(" ")[:kept])
+        """The longest start of the text that has at most ``budget`` tokens; it may end inside a word.
+
+        A single space before the cut is dropped, and the piece that is cut comes
+        back in its composed form. Counts at spaces only grow, so just the first
+        piece that exceeds the budget needs a count at every character.
+        """
+        counts, chunks = self.prefix_counts(text), text.split(" ")
+        kept = bisect_right(counts, budget)
+        if kept == len(chunks):
+            return text
+        left = budget - (counts[kept - 1] if kept else 0)
+        end = max((n for n, count in enumerate(self.character_counts(chunks[kept])) if count <= left), default=0)
+        return " ".join(chunks[:kept] + [self.composed(chunks[kept])[:end]] * (end > 0))
 
 
 def counter(spec: str) -> PrefixCounter:
@@ -149,3 +190,17 @@ def count_tokens(df: DataFrame, spec: str, text: str = "text", prefixes: bool =
         return compute
 
     return append_columns(df, [text], fields, make)
+
+
+def truncate_texts(df: DataFrame, spec: str, budget: int, text: str = "text") -> DataFrame:
+    """Add ``fitted_text``, the longest start of each text that has at most ``budget`` tokens.
+
+    A NULL text counts as empty. A column named ``fitted_text`` is replaced.
+    """
+    shared = df.sparkSession.sparkContext.broadcast(spec)
+
+    def make():
+        counts = counter(shared.value)
+        return lambda texts: [pa.array([counts.fit(t or "", budget) for t in texts.to_pylist()], pa.string())]
+
+    return append_columns(df, [text], [StructField("fitted_text", StringType())], make)
